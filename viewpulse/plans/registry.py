@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from viewpulse.plans import features as F_
+from viewpulse.plans import ingest as I_
+from viewpulse.plans import legacy as L_
+from viewpulse.plans import reports as R_
 
 QUERIES = {
     "trend_labels": F_.trend_labels,
@@ -32,4 +35,43 @@ QUERIES = {
     "scan_video_table": F_.scan_video_table,
     "scan_snapshot_table": F_.scan_snapshot_table,
     "existing_video_ids": F_.existing_video_ids,
+    "chart_items": I_.chart_items,
+    "regional_charts": I_.regional_charts,
+    "top_trending": I_.top_trending,
+    "trending_ids": I_.trending_ids,
+    "new_video_ids": I_.new_video_ids,
+    "tracked_video_ids": I_.tracked_video_ids,
+    "distinct_channel_ids": I_.distinct_channel_ids,
+    "restrict_counters_to_tracked": I_.restrict_counters_to_tracked,
+    "flatten_videos": I_.flatten_videos,
+    "flatten_channels": I_.flatten_channels,
+    "flatten_counters": I_.flatten_counters,
+    "flatten_comments": I_.flatten_comments,
+    "top_comments": I_.top_comments,
+    "ingest_rejects": I_.ingest_rejects,
+    "enrich_with_channels": I_.enrich_with_channels,
+    "enrich_with_comments": I_.enrich_with_comments,
+    "lexicon_scores": I_.lexicon_scores,
+    "score_sentiment": I_.score_sentiment,
+    "summarize_comments": I_.summarize_comments,
+    "build_video_details": I_.build_video_details,
+    "chart_residency": I_.chart_residency,
+    "multi_region_trending": I_.multi_region_trending,
+    "time_to_first_chart": I_.time_to_first_chart,
+    "approx_distinct_trending": I_.approx_distinct_trending,
+    "unpolled_stored_videos": I_.unpolled_stored_videos,
+    "read_legacy_master": L_.read_legacy_master,
+    "read_legacy_daily": L_.read_legacy_daily,
+    "dedup_legacy_videos": L_.dedup_legacy_videos,
+    "conform_legacy_videos": L_.conform_legacy_videos,
+    "conform_legacy_statistics": L_.conform_legacy_statistics,
+    "legacy_conflicts": L_.legacy_conflicts,
+    "legacy_already_stored": L_.legacy_already_stored,
+    "channel_trend_summary": R_.channel_trend_summary,
+    "category_trend_summary": R_.category_trend_summary,
+    "sentiment_by_bucket": R_.sentiment_by_bucket,
+    "text_cleaning_loss": R_.text_cleaning_loss,
+    "tag_frequencies": R_.tag_frequencies,
+    "approx_top_tags": R_.approx_top_tags,
+    "corpus_vocabulary": R_.corpus_vocabulary,
 }
