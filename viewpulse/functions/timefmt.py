@@ -18,35 +18,17 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def _part(c: Column, group: int) -> Column:
-    return F.regexp_extract(c, TIME_TEXT, group)
-
-
-def _int(text: Column) -> Column:
-    return F.when(text != "", text.cast("int"))
+# Parsing pattern for texts that already have the TIME_TEXT shape; strict
+# resolution rejects impossible dates and times such as 2024-02-30 or 24:00.
+TIME_PATTERN = "yyyy-MM-dd[['T'][' ']HH:mm[:ss][.SSSSSS][XXX]]"
 
 
 def parse_utc(c: Column) -> Column:
     """Parse one time text to a UTC timestamp; anything not in TIME_TEXT, or an
-    impossible date or time, gives null. No zone means UTC; an offset is removed.
+    impossible date or time, gives null. No zone means UTC (the session zone);
+    an offset (within +-18:00) is removed.
     """
-    ok = c.rlike(TIME_TEXT)
-    hour = F.coalesce(_int(_part(c, 4)), F.lit(0))
-    minute = F.coalesce(_int(_part(c, 5)), F.lit(0))
-    second = F.coalesce(_int(_part(c, 6)), F.lit(0))
-    frac = _part(c, 7)
-    micros = F.when(frac != "", F.rpad(frac, 6, "0").cast("int")).otherwise(F.lit(0))
-    local = F.try_make_timestamp(
-        _int(_part(c, 1)), _int(_part(c, 2)), _int(_part(c, 3)), hour, minute,
-        F.least(second, F.lit(59)).cast("decimal(8,6)"), F.lit("UTC"),
-    )
-    sign = F.when(_part(c, 9) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.coalesce(_int(_part(c, 10)), F.lit(0))
-    off_m = F.coalesce(_int(_part(c, 11)), F.lit(0))
-    offset_micros = sign.cast("long") * (off_h.cast("long") * 60 + off_m) * 60_000_000
-    in_range = (hour < 24) & (minute < 60) & (second < 60) & (off_h < 24) & (off_m < 60)
-    utc = F.timestamp_micros(F.unix_micros(local) + micros.cast("long") - offset_micros)
-    return F.when(ok & in_range & local.isNotNull(), utc)
+    return F.when(c.rlike(TIME_TEXT), F.try_to_timestamp(c, F.lit(TIME_PATTERN)))
 
 
 def iso_micros_text(ts: Column) -> Column:

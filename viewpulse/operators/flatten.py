@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from viewpulse.functions.numbers import counter_or_zero, is_counter_text
 from viewpulse.functions.text import join_list
 from viewpulse.functions.timefmt import iso_micros_text, parse_utc
 from viewpulse.sources.responses import explode_items, successful
+from viewpulse.sources.schemas import VIDEO_OWN_COLUMNS
 
 # Fields a video item must hold (null means malformed), by path under the item.
 VIDEO_REQUIRED = [
@@ -65,20 +67,48 @@ def rejects(responses: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def _is_well_formed(required: list[str], counters: list[str]) -> Column:
+    ok = F.lit(True)
+    for p in required:
+        ok = ok & _field(p).isNotNull()
+    for p in counters:
+        ok = ok & (_field(p).isNull() | is_counter_text(_field(p)))
+    return ok
+
+
 def well_formed(responses: DataFrame, kind: str) -> DataFrame:
-    return checked_items(responses, kind).where(F.col("problem").isNull()).drop("problem")
+    """Items of successful distinct responses that hold every required field."""
+    required, counters = RULES[kind]
+    items = explode_items(successful(responses))
+    # The flag is computed once and filtered on, which keeps the plan's
+    # derived constraints small.
+    flagged = items.withColumn("_ok", _is_well_formed(required, counters))
+    return flagged.where(F.col("_ok")).drop("_ok")
+
 
+def _newest_per(rows: DataFrame, key: str) -> DataFrame:
+    """One row per key: the row of the latest fetched response, then the higher position.
 
-def _newest_per(items: DataFrame, key: Column, value: Column) -> DataFrame:
-    """One row per key: the value from the latest fetched response, then the higher position."""
-    newest = F.struct(parse_utc(F.col("fetched_at")), F.col("position"))
-    return items.groupBy(key.alias("_key")).agg(F.max_by(value, newest).alias("v")).select("v.*")
+    A key recurs only in the few responses that returned it, so each window
+    partition is small.
+    """
+    w = Window.partitionBy(key).orderBy(F.col("_fetched").desc_nulls_last(), F.col("position").desc())
+    ranked = rows.withColumn("_fetched", parse_utc(F.col("fetched_at"))).withColumn("_n", F.row_number().over(w))
+    return ranked.where(F.col("_n") == 1)
 
 
-def flatten_videos(responses: DataFrame) -> DataFrame:
-    """Video-details items as the 21 own columns of the video table, one row per id."""
+def flatten_videos(responses: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
+    """Video-details items as the 21 own columns of the video table, one row per id.
+
+    only_ids restricts the items to those ids before they are assembled.
+    """
     i = "item."
-    row = F.struct(
+    items = well_formed(responses, "videos")
+    if only_ids is not None:
+        items = items.withColumn("video_id", F.col("item.id")).join(only_ids, "video_id", "left_semi")
+    flat = items.select(
+        "fetched_at",
+        "position",
         F.col(i + "id").alias("video_id"),
         F.col(i + "snippet.publishedAt").alias("published_at"),
         F.col(i + "snippet.channelId").alias("channel_id"),
@@ -101,7 +131,7 @@ def flatten_videos(responses: DataFrame) -> DataFrame:
         F.col(i + "contentDetails.caption").alias("caption"),
         F.col(i + "contentDetails.licensedContent").alias("licensed_content"),
     )
-    return _newest_per(well_formed(responses, "videos"), F.col("item.id"), row)
+    return _newest_per(flat, "video_id").select(*VIDEO_OWN_COLUMNS)
 
 
 def channel_rows(responses: DataFrame) -> DataFrame:
@@ -116,6 +146,7 @@ def channel_rows(responses: DataFrame) -> DataFrame:
         F.coalesce(F.col(i + "brandingSettings.channel.keywords"), F.lit("")).alias("keywords"),
         join_list(F.col(i + "topicDetails.topicCategories")).alias("topic_categories"),
         "cycle_id",
+        "fetched_at",
         parse_utc(F.col("fetched_at")).alias("fetched_ts"),
         "position",
     )
@@ -127,9 +158,7 @@ CHANNEL_ATTRS = ["channel_id", "subscriber_count", "video_count", "published_at"
 
 def flatten_channels(responses: DataFrame) -> DataFrame:
     """One attribute row per channel; the latest fetched item wins, then the higher position."""
-    rows = channel_rows(responses)
-    newest = F.struct("fetched_ts", "position")
-    return rows.groupBy("channel_id").agg(F.max_by(F.struct(*CHANNEL_ATTRS), newest).alias("v")).select("v.*")
+    return _newest_per(channel_rows(responses), "channel_id").select(*CHANNEL_ATTRS)
 
 
 def flatten_counters(responses: DataFrame) -> DataFrame:
@@ -147,10 +176,10 @@ def flatten_counters(responses: DataFrame) -> DataFrame:
 def latest_comment_responses(responses: DataFrame) -> DataFrame:
     """Per video (request key), its latest fetched successful comment response."""
     ok = successful(responses)
-    newest = F.struct(parse_utc(F.col("fetched_at")), F.col("cycle_id"))
-    return ok.groupBy("request_key").agg(
-        F.max_by(F.struct("cycle_id", "request_key", "fetched_at", "landed_at", "items"), newest).alias("r")
-    ).select("r.*")
+    w = Window.partitionBy("request_key").orderBy(
+        parse_utc(F.col("fetched_at")).desc_nulls_last(), F.col("cycle_id").desc()
+    )
+    return ok.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n")
 
 
 def comment_threads(responses: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from viewpulse.operators import features as feat
 from viewpulse.operators import labels as lab
 from viewpulse.operators import snapshots as snap
 from viewpulse.plans.common import Tables
-from viewpulse.sources.tables import read_corpus, read_features, write_corpus, write_features
+from viewpulse.sources.tables import read_features, write_corpus, write_features
 
 
 def trend_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -115,9 +115,13 @@ def feature_job(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def corpus_job(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Build the corpus from a table root and publish it as text under out; returns the lines."""
-    write_corpus(build_corpus(spark, root), out)
-    return read_corpus(spark, out)
+    """Build the corpus from a table root and publish it as text under out.
+
+    Returns the published (video_id, line) rows, materialised once.
+    """
+    lines = build_corpus(spark, root).checkpoint(eager=True)
+    write_corpus(lines, out)
+    return lines
 
 
 def view_deltas(spark: SparkSession, root: str) -> DataFrame:

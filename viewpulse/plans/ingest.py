@@ -91,8 +91,8 @@ def distinct_channel_ids(spark: SparkSession, root: str, cycle=None) -> DataFram
     t = Tables(spark, root)
     c = _cycle(t, cycle)
     new = ids.new_video_ids(ids.trending_ids(fl.chart_items(t.responses("charts")), c), t.stored_ids())
-    videos = fl.flatten_videos(of_cycle(t.responses("videos"), c))
-    return ids.distinct_channel_ids(ids.restrict_to_ids(videos, new))
+    videos = fl.flatten_videos(of_cycle(t.responses("videos"), c), new)
+    return ids.distinct_channel_ids(videos)
 
 
 def restrict_counters_to_tracked(spark: SparkSession, root: str, cycle=None) -> DataFrame:
@@ -168,11 +168,23 @@ def summarize_comments(spark: SparkSession, root: str) -> DataFrame:
     return comment_summary(t, t.responses("comments"))
 
 
-def video_details(t: Tables, cycle: int, as_of: str, scorer=se.score_sentiment) -> DataFrame:
-    """31-column video rows of one cycle's well-formed video items, with channel and comment columns."""
-    videos = fl.flatten_videos(of_cycle(t.responses("videos"), cycle))
-    channels = fl.flatten_channels(of_cycle(t.responses("channels"), cycle))
-    summary = comment_summary(t, of_cycle(t.responses("comments"), cycle), scorer)
+def video_details(
+    t: Tables, cycle: int, as_of: str, scorer=se.score_sentiment, only_ids: DataFrame | None = None,
+    responses: dict | None = None,
+) -> DataFrame:
+    """31-column video rows of one cycle's well-formed video items, with channel and comment columns.
+
+    With only_ids, video items and comment responses are restricted to those
+    ids first, so only the videos to be stored are enriched and scored.
+    `responses` may hold the cycle's responses by kind, already read.
+    """
+    resp = responses or {k: of_cycle(t.responses(k), cycle) for k in ("videos", "channels", "comments")}
+    videos = fl.flatten_videos(resp["videos"], only_ids)
+    comments = resp["comments"]
+    if only_ids is not None:
+        comments = comments.join(only_ids.withColumnRenamed("video_id", "request_key"), "request_key", "left_semi")
+    channels = fl.flatten_channels(resp["channels"])
+    summary = comment_summary(t, comments, scorer)
     rows = en.enrich_with_comments(en.enrich_with_channels(videos, channels), summary)
     return rows.withColumn("added_at", F.lit(as_of)).select(*VIDEO_COLUMNS)
 

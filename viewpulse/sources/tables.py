@@ -140,8 +140,13 @@ def unstored_snapshots(stored: DataFrame, batch: DataFrame, bounds=None) -> Data
     return batch.join(pairs, cond, "left_anti")
 
 
-def append_statistics(spark: SparkSession, batch: DataFrame, root: str, names: TableNames = NAMES) -> dict:
-    """Append snapshots without dedup, skipping only pairs already stored, so retries are safe."""
+def append_statistics(
+    spark: SparkSession, batch: DataFrame, root: str, names: TableNames = NAMES, return_added: bool = False
+) -> dict:
+    """Append snapshots without dedup, skipping only pairs already stored, so retries are safe.
+
+    With return_added the result also holds the added rows under "rows".
+    """
     path = table_path(root, names.statistics)
     create_tables(spark, root, names)
     batch = _materialise(batch.select(*STATISTICS_SCHEMA.fieldNames()))
@@ -152,13 +157,16 @@ def append_statistics(spark: SparkSession, batch: DataFrame, root: str, names: T
         F.count_if(F.col("fetch_timestamp").isNull()).alias("nulls"),
     ).first()
     if not b["n"]:
-        return {"batch": 0, "added": 0}
+        return {"batch": 0, "added": 0, "rows": batch} if return_added else {"batch": 0, "added": 0}
     stored = scan_statistics(spark, root, names)
     to_add = _materialise(unstored_snapshots(stored, batch, (b["lo"], b["hi"], b["nulls"] > 0)))
     added = to_add.count()
     if added:
         to_add.write.mode("append").parquet(path)
-    return {"batch": b["n"], "added": added}
+    out = {"batch": b["n"], "added": added}
+    if return_added:
+        out["rows"] = to_add
+    return out
 
 
 def _build_name() -> str:
