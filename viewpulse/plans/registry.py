@@ -74,4 +74,6 @@ QUERIES = {
     "tag_frequencies": R_.tag_frequencies,
     "approx_top_tags": R_.approx_top_tags,
     "corpus_vocabulary": R_.corpus_vocabulary,
+    "train_trend_classifier": R_.train_trend_classifier,
+    "predict_days_to_peak": R_.predict_days_to_peak,
 }

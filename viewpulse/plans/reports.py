@@ -44,3 +44,17 @@ def approx_top_tags(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
 def corpus_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return rp.corpus_vocabulary(feat.build_corpus(t.videos(), t.statistics()))
+
+
+def train_trend_classifier(spark: SparkSession, root: str) -> DataFrame:
+    from viewpulse.operators import models
+
+    t = Tables(spark, root)
+    return models.train_trend_classifier(t.videos(), t.statistics())
+
+
+def predict_days_to_peak(spark: SparkSession, root: str) -> DataFrame:
+    from viewpulse.operators import models
+
+    t = Tables(spark, root)
+    return models.predict_days_to_peak(t.videos(), t.statistics())
