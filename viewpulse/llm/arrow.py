@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text is worked on in blocks of about this many bytes, which bounds a task's memory.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 1_000_000
 
 #: ASCII white space: tab to carriage return, and the space.
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])

@@ -10,17 +10,17 @@ both of a fixed size, pass through the driver.
 
 from __future__ import annotations
 
-import os
+import base64
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewpulse.llm.arrow import blocks, spread, strings, utf8
 from viewpulse.llm.graph import stored
 
 WINDOW = 2048
@@ -28,97 +28,41 @@ END_OF_TEXT = 1
 #: Lengths are planned in steps of this many tokens.
 STEP = 8
 PARTS = 3
-#: Chunks of text whose ids a task keeps at hand before it starts afresh.
-CACHED_CHUNKS = 1_000_000
+#: How the vocabulary's tokenizer splits a text into words before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Bytes that surely begin or end a character that isn't white space. The others are
-#: control characters, and the lead bytes of Unicode's spaces.
-PLAIN_END = np.isin(np.arange(256), np.arange(33, 127))
-PLAIN_START = PLAIN_END | (np.isin(np.arange(256), np.arange(0xC3, 0xF5)) & ~np.isin(np.arange(256), [0xE1, 0xE2, 0xE3]))
 
+def encoding(ranks: str) -> tiktoken.Encoding:
+    """The tokenizer of a rank file, whose lines hold a token in base64 and its id."""
+    with open(ranks, "rb") as lines:
+        ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ids, special_tokens={})
 
-class ChunkTokenizer:
-    """Token ids of many texts at once; each distinct chunk is encoded only once.
 
-    Texts are cut before single spaces and line breaks, where the tokenizer's own
-    pattern always begins a new word, so the ids equal those of the whole text.
-    """
-
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after another, and how many each text has."""
-        if not len(data):
-            return np.empty(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
-        cut = np.zeros(len(data) + 1, bool)
-        gap = (data[1:-1] == 32) & PLAIN_START[data[2:]]
-        gap |= (data[1:-1] == 10) & PLAIN_START[data[2:]] & PLAIN_END[data[:-2]]
-        cut[1 : len(data) - 1] = gap
-        cut[offsets] = True
-        starts = np.flatnonzero(cut)
-        coded = strings(data, starts).dictionary_encode()
-        if len(self.known) > CACHED_CHUNKS:
-            self.forget()
-        chunks = coded.dictionary.to_pylist()
-        new = [c for c in chunks if c not in self.known]
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.ids = [np.concatenate([*self.ids, *(np.array(x, np.uint32) for x in found)])]
-            self.lengths = [np.concatenate([*self.lengths, np.array([len(x) for x in found], np.int64)])]
-        at = np.array([self.known[c] for c in chunks], np.int64)[coded.indices.to_numpy()]
-        lengths = self.lengths[0]
-        begins = np.cumsum(lengths) - lengths
-        chunk, place = spread(lengths[at])
-        ids = self.ids[0][begins[at][chunk] + place]
-        total = np.append(0, np.cumsum(lengths[at]))
-        return ids, np.diff(total[np.searchsorted(starts, offsets)])
-
-
-def pieces(docs: DataFrame, tokenizer: str, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
+def pieces(docs: DataFrame, ranks: str, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
     """Cut every document's ids, with the end mark, into windows and one shorter rest.
 
     size is the piece's length in planning steps, and place its number among the
     pieces of that size that one task has cut.
     """
+    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "size", "task", "place"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = ChunkTokenizer(tokenizer), TaskContext.get().partitionId()
-        seen = np.zeros(window // STEP + 2, np.int64)
+        encoder, task = encoding(ranks), TaskContext.get().partitionId()
+        seen = [0] * (window // STEP + 2)
         for batch in batches:
-            data, offsets = utf8(batch.column(1))
-            for a, b in blocks(offsets):
-                ids, counts = encoder.encode(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                ids = np.insert(ids, np.cumsum(counts), END_OF_TEXT).astype("<u4")
-                counts = counts + 1
-                doc, nth = spread(-(-counts // window))
-                start = nth * window
-                length = np.minimum(counts[doc] - start, window)
-                first = (np.cumsum(counts) - counts)[doc] + start
-                crc = [zlib.crc32(ids[i:j]) for i, j in zip(first.tolist(), (first + length).tolist(), strict=True)]
-                size = -(-length // STEP)
-                order = np.argsort(size, kind="stable")
-                place = np.empty(len(size), np.int64)
-                place[order] = spread(np.bincount(size, minlength=len(seen)))[1]
-                place += seen[size]
-                seen += np.bincount(size, minlength=len(seen))
-                columns = [start, length, np.array(crc, np.int64), counts[doc], size, np.full(len(doc), task), place]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(doc + a)), *(pa.array(c.astype(np.int64)) for c in columns)],
-                    ["id", "start", "length", "ids_crc32", "doc_tokens", "size", "task", "place"],
-                )
-
-    out = "id long, start long, length long, ids_crc32 long, doc_tokens long, size long, task long, place long"
-    return docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(run, out)
+            rows = []
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
+                for start in range(0, len(ids), window):
+                    piece = ids[start : start + window]
+                    size = -(-len(piece) // STEP)
+                    rows.append((doc, start, len(piece), zlib.crc32(piece), len(ids), size, task, seen[size]))
+                    seen[size] += 1
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 8, names)
+
+    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+    return rows.mapInArrow(run, ", ".join(f"{c} long" for c in names))
 
 
 def combinations(full: int, parts: int = PARTS) -> np.ndarray:
@@ -190,17 +134,17 @@ def packing_plan(histogram: np.ndarray) -> list[tuple[dict[int, int], int]]:
 
 
 def packed(
-    docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
+    docs: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW
 ) -> DataFrame:
     """One row for each piece of a document, with its sequence and its place in it.
 
     Columns: id, start (the document's ids before the piece), length, ids_crc32 (of its
     ids as little-endian unsigned 32-bit numbers), doc_tokens, sequence_id, offset.
-    tokenizer is the path of a tokenizer file that every executor has. Each document
+    ranks is the path of a byte-level vocabulary's rank file that every executor has. Each document
     ends with the id 1; an empty or null one is that id alone. Rows that repeat are
     packed each for itself, and a null id stays null. Other columns are not read.
     """
-    cut = stored(pieces(docs, tokenizer, id_col, text_col, window), "pieces")
+    cut = stored(pieces(docs, ranks, id_col, text_col, window), "pieces")
     counts = stored(cut.groupBy("size", "task").agg(F.count("*").alias("n")), "sizes")
     histogram = np.zeros(window // STEP + 1, np.int64)
     for size, n in counts.groupBy("size").agg(F.sum("n")).collect():  # one row for each possible size at most

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm import lines, mixing, packing, simhash, toxicity
+from viewpulse.llm import embeddings, language, lines, mixing, packing, passages, prefixes, simhash, toxicity
 
 #: Documents whose checksum leaves this remainder are held out from training.
 HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
@@ -43,7 +43,7 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens, one row for each piece."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.packed(table(spark, root, "documents"), path).withColumnRenamed("id", "doc_id")
 
 
@@ -58,3 +58,31 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     network = toxicity_network(spark, root)
     scored = toxicity.toxicity(docs, network).withColumnRenamed("id", "doc_id")
     return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Name every document's language from prototypes that never saw the held-out documents."""
+    docs = table(spark, root, "documents")
+    named = language.languages(docs, language.prototypes(docs.where(~HELD_OUT)))
+    return named.select(F.col("id").alias("doc_id"), "lang", "score").select(
+        "doc_id", HELD_OUT.alias("held_out"), F.col("lang").alias("lang_pred"), "score"
+    )
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """How well fingerprints recognise a document whose last third is replaced, and tell the next one apart."""
+    return prefixes.edit_resistance(table(spark, root, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def embedding_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group all embeddings that are linked by cosines of 0.9 or more; the smallest id of a group is kept."""
+    found = embeddings.near_vectors(table(spark, root, "embeddings"), cosine=0.9)
+    return found.select(
+        F.col("id").alias("vec_id"), "n_links", F.col("component").alias("component_id"), (F.col("id") == F.col("component")).alias("kept")
+    )
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """List every passage of 40 words or more that a document shares, nearly or exactly, with an earlier one."""
+    found = passages.shared_passages(table(spark, root, "documents"))
+    return found.withColumnsRenamed({"id": "doc_id", "other": "other_doc_id"})

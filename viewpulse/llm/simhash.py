@@ -22,7 +22,7 @@ from viewpulse.llm.graph import components, stored
 
 BITS = 64
 SEED = 42
-SHINGLES_AT_ONCE = 1 << 18
+SHINGLES_AT_ONCE = 1 << 16
 SMALL_RUN = 16
 
 
@@ -98,7 +98,7 @@ def near_links(marks: DataFrame, distance: int) -> DataFrame:
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in sorted_runs(batches):
             mark = table.column(1).to_numpy()
-            left, right = linked(mark.view(np.uint64), edges, distance)
+            left, right = linked(mark.view(np.uint64)[:, None], edges, distance)
             yield pa.RecordBatch.from_arrays([pa.array(mark[left]), pa.array(mark[right])], ["a", "b"])
 
     keyed = marks.mapInArrow(expand, "key long, fingerprint long")
@@ -106,14 +106,18 @@ def near_links(marks: DataFrame, distance: int) -> DataFrame:
 
 
 def linked(mark: np.ndarray, edges: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows that link each run's near fingerprints; a large run gets a forest of them."""
+    """Pairs of rows that link each run's near fingerprints; a large run gets a forest of them.
+
+    A fingerprint is a row of mark, of one or more words of 64 bits.
+    """
+    near_to = lambda a, b: np.bitwise_count(mark[a] ^ mark[b]).sum(axis=1, dtype=np.int64) <= distance
     size = np.diff(edges)
     run, _ = spread(size)
     left, right = [], []
     small = size[run] <= SMALL_RUN
     for lag in range(1, min(SMALL_RUN, int(size.max(initial=1)))):
         i = np.flatnonzero((run[lag:] == run[:-lag]) & small[lag:])
-        i = i[np.bitwise_count(mark[i] ^ mark[i + lag]) <= distance]
+        i = i[near_to(i, i + lag)]
         left.append(i)
         right.append(i + lag)
     for r in np.flatnonzero(size > SMALL_RUN):
@@ -122,7 +126,7 @@ def linked(mark: np.ndarray, edges: np.ndarray, distance: int) -> tuple[np.ndarr
             if not found:
                 found, rest = [rest[0]], rest[1:]
             at = found.pop()
-            near = np.bitwise_count(mark[rest] ^ mark[at]) <= distance
+            near = near_to(rest, at)
             left.append(np.full(near.sum(), at))
             right.append(rest[near])
             found += rest[near].tolist()
