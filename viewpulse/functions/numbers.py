@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from viewpulse.functions.text import WS
 
 # A signed run of ASCII digits: the only form an API counter may take.
-COUNTER_TEXT = r"^[+-]?[0-9]+$"
+COUNTER_TEXT = r"^[+-]?[0-9]+\z"
 
 # A decimal number with optional sign, fraction and exponent, surrounded by
 # optional whitespace (what Python's float() accepts, minus nan, inf and '_').

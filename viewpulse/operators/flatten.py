@@ -161,15 +161,20 @@ def flatten_channels(responses: DataFrame) -> DataFrame:
     return _newest_per(channel_rows(responses), "channel_id").select(*CHANNEL_ATTRS)
 
 
-def flatten_counters(responses: DataFrame) -> DataFrame:
-    """Counters items as snapshot rows stamped with their response's UTC fetch time."""
+def flatten_counters(responses: DataFrame, keep_origin: bool = False) -> DataFrame:
+    """Counters items as snapshot rows stamped with their response's UTC fetch time.
+
+    keep_origin adds the response's key and the item's position in it.
+    """
     i = "item."
+    origin = ["cycle_id", "request_key", "fetched_at", "position"] if keep_origin else []
     return well_formed(responses, "counters").select(
         F.col(i + "id").alias("video_id"),
         iso_micros_text(parse_utc(F.col("fetched_at"))).alias("fetch_timestamp"),
         counter_or_zero(F.col(i + "statistics.viewCount")).alias("view_count"),
         counter_or_zero(F.col(i + "statistics.likeCount")).alias("like_count"),
         counter_or_zero(F.col(i + "statistics.commentCount")).alias("comment_count"),
+        *origin,
     )
 
 

@@ -9,10 +9,12 @@ its snapshot rows; broadcast the single row of edges.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from viewpulse.functions.timefmt import days_since_published
 from viewpulse.operators.snapshots import parsed_snapshots, parsed_videos
+from viewpulse.session import stored
 from viewpulse.sources.schemas import BUCKET_ORDER
 
 # Quantiles that bound the four performance buckets.
@@ -55,16 +57,33 @@ def weighted_edges(peaks: DataFrame, quantiles=EDGE_QUANTILES) -> DataFrame:
     """One row with `edges`: linearly interpolated quantiles of the peak over valid rows.
 
     Each video weighs by its row count, which equals the quantile over the
-    snapshot rows each carrying their video's peak, but sends one value per
-    video to the final reduction. The exact quantile keeps one entry per
-    distinct peak in memory; beyond millions of videos use sketched_edges.
+    snapshot rows each carrying their video's peak. Distinct peaks are range
+    partitioned, and running sums are taken inside the partitions and over
+    their totals, so no task holds all peaks. No values give null edges.
     """
-    qs = F.array(*[F.lit(float(q)) for q in quantiles])
-    has_peak = peaks.where(F.col("peak_view_count").isNotNull())
-    return has_peak.agg(
-        F.percentile(F.col("peak_view_count"), qs, F.col("n_snapshots")).alias("edges"),
-        F.sum("n_snapshots").alias("rows"),
-    )
+    weights = peaks.where(F.col("peak_view_count").isNotNull()).groupBy("peak_view_count").agg(F.sum("n_snapshots").alias("n"))
+    ranged = weights.repartitionByRange("peak_view_count").withColumn("part", F.spark_partition_id())
+    ranged = stored(ranged, "peak-weights")
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy("part").agg(F.sum("n").alias("in_part"))
+    parts = parts.select("part", F.coalesce(F.sum("in_part").over(before), F.lit(0)).alias("ahead"))
+    inside = Window.partitionBy("part").orderBy("peak_view_count").rowsBetween(Window.unboundedPreceding, 0)
+    upto = F.col("ahead") + F.col("in_part_upto")
+    total = ranged.agg(F.sum("n").alias("rows"))
+    values = ranged.withColumn("in_part_upto", F.sum("n").over(inside)).join(parts, "part").crossJoin(F.broadcast(total))
+    aggs = []
+    for i, q in enumerate(quantiles):
+        at = F.lit(float(q)) * (F.col("rows") - 1)
+        aggs += [
+            F.min(F.when(upto > F.floor(at), F.col("peak_view_count"))).alias(f"lo{i}"),
+            F.min(F.when(upto > F.ceil(at), F.col("peak_view_count"))).alias(f"hi{i}"),
+        ]
+    edges = []
+    for i, q in enumerate(quantiles):
+        at, lo, hi = F.lit(float(q)) * (F.col("rows") - 1), F.col(f"lo{i}"), F.col(f"hi{i}")
+        edges.append(F.when(lo == hi, lo.cast("double")).otherwise((F.ceil(at) - at) * lo + (at - F.floor(at)) * hi))
+    found = values.agg(F.max("rows").alias("rows"), *aggs)
+    return found.select(F.when(F.col("rows").isNotNull(), F.array(*edges)).alias("edges"), "rows")
 
 
 def approx_edges(rows: DataFrame, quantiles=EDGE_QUANTILES, accuracy: int = 10_000) -> DataFrame:
@@ -152,7 +171,7 @@ def label_videos(peaks: DataFrame, edges: DataFrame, quantiles=EDGE_QUANTILES) -
 
 def trend_labels(videos: DataFrame, stats: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Per video with valid snapshots: rows, peak, days to peak, trend label and bucket."""
-    peaks = valid_video_peaks(videos, stats)
+    peaks = stored(valid_video_peaks(videos, stats), "video-peaks")
     edges = sketched_edges(peaks, stats, approx_accuracy) if approx_accuracy else weighted_edges(peaks)
     return label_videos(peaks, edges).select(
         "video_id", "n_snapshots", "peak_view_count", "days_to_peak", "will_trend", "performance_bucket"
@@ -170,7 +189,7 @@ def trend_threshold(videos: DataFrame, stats: DataFrame) -> DataFrame:
 
 def bucket_edges(videos: DataFrame, stats: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Exact (or sketched) edges at 0, 0.5, 0.75, 0.9 and 1, one row per quantile."""
-    peaks = valid_video_peaks(videos, stats)
+    peaks = stored(valid_video_peaks(videos, stats), "video-peaks")
     edges = sketched_edges(peaks, stats, approx_accuracy) if approx_accuracy else weighted_edges(peaks)
     return edges_table(edges)
 

@@ -12,6 +12,7 @@ from viewpulse.operators import features as feat
 from viewpulse.operators import labels as lab
 from viewpulse.operators import snapshots as snap
 from viewpulse.plans.common import Tables
+from viewpulse.session import stored
 from viewpulse.sources.tables import read_features, write_corpus, write_features
 
 
@@ -48,7 +49,7 @@ def days_to_peak(spark: SparkSession, root: str) -> DataFrame:
 def peak_view_count(spark: SparkSession, root: str) -> DataFrame:
     """Each valid snapshot row with its video's highest view count over the whole history."""
     t = Tables(spark, root)
-    peaks = lab.valid_video_peaks(t.videos(), t.statistics()).select("video_id", "peak_view_count")
+    peaks = stored(lab.valid_video_peaks(t.videos(), t.statistics()).select("video_id", "peak_view_count"), "video-peaks")
     rows = snap.parsed_snapshots(t.statistics()).select("video_id", "fetch_timestamp", "view_count")
     return rows.join(peaks, "video_id", "inner")
 

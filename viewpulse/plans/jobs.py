@@ -119,8 +119,10 @@ def _done_cycles(spark: SparkSession, root: str, names: TableNames) -> set:
     return {r[0] for r in spark.read.parquet(path).select("cycle_id").distinct().collect()}
 
 
-def replay_all_cycles(spark: SparkSession, root: str, landing: str, names: TableNames = NAMES) -> DataFrame:
-    """Apply every landed cycle in time order (earliest fetch, then cycle id).
+def replay_all_cycles(
+    spark: SparkSession, root: str, landing: str, names: TableNames = NAMES, only: set[int] | None = None
+) -> DataFrame:
+    """Apply every landed cycle, or those in `only`, in time order (earliest fetch, then cycle id).
 
     Finished cycles are recorded, so a restart resumes at the first unfinished
     one; a failed cycle writes nothing and the replay goes on. Returns the
@@ -131,7 +133,7 @@ def replay_all_cycles(spark: SparkSession, root: str, landing: str, names: Table
     order = [r["cycle_id"] for r in cycle_order(t).orderBy("first_fetch", "cycle_id").collect()]
     done = _done_cycles(spark, root, names)
     for cycle in order:
-        if cycle in done:
+        if cycle in done or (only is not None and cycle not in only):
             continue
         try:
             ingest_cycle(spark, root, landing, cycle, names=names)
@@ -141,15 +143,15 @@ def replay_all_cycles(spark: SparkSession, root: str, landing: str, names: Table
         spark.createDataFrame([(int(cycle), status)], "cycle_id bigint, status string").write.mode(
             "append"
         ).parquet(table_path(root, names.cycles_done))
-    return cycle_videos(spark, root)
+    return cycle_videos(spark, root, names)
 
 
-def cycle_videos(spark: SparkSession, root: str) -> DataFrame:
+def cycle_videos(spark: SparkSession, root: str, names: TableNames = NAMES) -> DataFrame:
     """Videos stored by ingest cycles, with the cycle that added each."""
     path = table_path(root, "video_cycles")
     if not path_exists(spark, path):
         return spark.createDataFrame([], "video_id string, cycle_id bigint")
-    stored = spark.read.parquet(table_path(root, NAMES.videos)).select("video_id")
+    stored = spark.read.parquet(table_path(root, names.videos)).select("video_id")
     return spark.read.parquet(path).join(stored, "video_id", "left_semi")
 
 
@@ -198,6 +200,13 @@ def import_legacy(
 SIGHTING_KEY = ["channel_id", "cycle_id", "fetched_ts", "position"]
 
 
+def quarantine_rejects(spark: SparkSession, root: str, rejected: DataFrame, names: TableNames = NAMES) -> DataFrame:
+    """Add rejected items to the quarantine table, each once, and return the table."""
+    path = table_path(root, names.rejects)
+    _append_new(spark, rejected, path, ["kind", *RESPONSE_KEY, "position"])
+    return spark.read.schema(rejected.schema).parquet(path) if path_exists(spark, path) else rejected
+
+
 def merge_channels(spark: SparkSession, root: str, channel_responses: DataFrame, names: TableNames = NAMES) -> int:
     """Merge channel items into the stored channel sightings; returns the sightings added.
 

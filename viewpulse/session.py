@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
@@ -30,11 +32,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session (spark.checkpoint.dir).
 
     Jobs keep their staging data and streaming progress under it, so that they
-    survive the loss of an executor. Raises when the session names none.
+    survive the loss of an executor. A local session that names none gets a
+    temporary folder; on a cluster a missing setting is an error.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="viewpulse-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return path.rstrip("/")
@@ -43,3 +49,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def stored(frame: DataFrame, label: str) -> DataFrame:
+    """Write a frame to the shared checkpoint folder and read it back.
+
+    Later steps then start from files that outlive any executor, and Spark can
+    split a hot key when it joins the table.
+    """
+    path = scratch_path(frame.sparkSession, label)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -26,13 +26,15 @@ def read_legacy_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     Quoted newlines and doubled quotes are honoured (multiLine, escape '"');
     that makes each file a single task, so pass multi_line=False for files
     known to hold no quoted newlines. line_no increases with file path, then
-    position in the file; it is unique but need not be contiguous.
+    position in the file; it is unique but need not be contiguous. Files of one
+    folder must have the same header: reading fails on one whose columns differ.
     """
     raw = (
         spark.read.option("header", True)
         .option("multiLine", multi_line)
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .csv(path)
         .select(
             "*",

@@ -7,7 +7,7 @@ are published as new builds next to the earlier ones.
 
 from __future__ import annotations
 
-import datetime as _dt
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -170,28 +170,27 @@ def append_statistics(
 
 
 def _build_name() -> str:
-    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"build={stamp}-{uuid.uuid4().hex[:8]}"
+    return f"_build-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_build(spark: SparkSession, path: str) -> str:
-    """Folder of the newest build published under path."""
+    """Folder of the newest complete build published under path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    builds = sorted(
-        s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("build=")
-    )
-    if not builds:
-        raise FileNotFoundError(f"no build under {path}")
-    return f"{path.rstrip('/')}/{builds[-1]}"
+    builds = [s.getPath() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("_build-")]
+    done = [b.getName() for b in builds if fs.exists(jvm.org.apache.hadoop.fs.Path(b, "_SUCCESS"))]
+    if not done:
+        raise FileNotFoundError(f"no complete build under {path}")
+    return f"{path.rstrip('/')}/{max(done)}"
 
 
 def write_features(df: DataFrame, path: str) -> str:
     """Publish the feature table as a new Parquet build under path; returns its folder.
 
-    The newest build replaces earlier ones for readers (read_features); earlier
-    builds are kept until their owner prunes them.
+    read_features reads the newest complete build, which replaces the earlier ones.
+    Those are kept, in folders that plain readers of path skip, so that running
+    readers don't lose their files; their owner may prune them.
     """
     out = f"{path.rstrip('/')}/{_build_name()}"
     df.write.mode("errorifexists").parquet(out)
