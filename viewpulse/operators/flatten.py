@@ -134,7 +134,7 @@ def flatten_videos(responses: DataFrame, only_ids: DataFrame | None = None) -> D
     return _newest_per(flat, "video_id").select(*VIDEO_OWN_COLUMNS)
 
 
-def channel_rows(responses: DataFrame) -> DataFrame:
+def channel_rows(responses: DataFrame, *extra: str) -> DataFrame:
     """Well-formed channel items as attribute rows, one per item, with fetch time and position."""
     i = "item."
     return well_formed(responses, "channels").select(
@@ -149,6 +149,7 @@ def channel_rows(responses: DataFrame) -> DataFrame:
         "fetched_at",
         parse_utc(F.col("fetched_at")).alias("fetched_ts"),
         "position",
+        *extra,
     )
 
 

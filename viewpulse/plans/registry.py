@@ -76,4 +76,9 @@ QUERIES = {
     "corpus_vocabulary": R_.corpus_vocabulary,
     "train_trend_classifier": R_.train_trend_classifier,
     "predict_days_to_peak": R_.predict_days_to_peak,
+    "trend_classifier_quality": R_.trend_classifier_quality,
+    "days_to_peak_quality": R_.days_to_peak_quality,
+    "early_training_set": R_.early_training_set,
+    "view_velocity": R_.view_velocity,
+    "channel_history": R_.channel_history,
 }

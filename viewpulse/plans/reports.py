@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewpulse.operators import early
 from viewpulse.operators import features as feat
 from viewpulse.operators import labels as lab
+from viewpulse.operators import models
 from viewpulse.operators import reports as rp
+from viewpulse.operators.snapshots import valid_snapshots
 from viewpulse.plans.common import Tables
 
 
@@ -47,14 +50,34 @@ def corpus_vocabulary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def train_trend_classifier(spark: SparkSession, root: str) -> DataFrame:
-    from viewpulse.operators import models
-
     t = Tables(spark, root)
     return models.train_trend_classifier(t.videos(), t.statistics())
 
 
-def predict_days_to_peak(spark: SparkSession, root: str) -> DataFrame:
-    from viewpulse.operators import models
+def trend_classifier_quality(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return models.trend_classifier_quality(t.videos(), t.statistics())
+
 
+def predict_days_to_peak(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return models.predict_days_to_peak(t.videos(), t.statistics())
+
+
+def days_to_peak_quality(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return models.days_to_peak_quality(t.videos(), t.statistics())
+
+
+def early_training_set(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return early.early_training_set(t.videos(), t.statistics())
+
+
+def view_velocity(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return early.view_velocity(valid_snapshots(t.videos(), t.statistics()))
+
+
+def channel_history(spark: SparkSession, root: str) -> DataFrame:
+    return rp.channel_history(Tables(spark, root).responses("channels"))
