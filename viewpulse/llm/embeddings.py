@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.llm.arrow import sorted_runs
-from viewpulse.llm.graph import components, stored
+from viewpulse.llm.graph import components
 from viewpulse.llm.simhash import linked
+from viewpulse.session import stored
 
 BITS, SEGMENT = 128, 16
 #: Codes at most this far apart are candidates: at cosine 0.9 about 18 of 128 bits differ, between strangers 64.

@@ -1,22 +1,11 @@
-"""Staging tables in the shared folder, and connected components of very large graphs."""
+"""Connected components of very large graphs."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.session import scratch_path
-
-
-def stored(frame: DataFrame, label: str) -> DataFrame:
-    """Write a frame to the session's shared checkpoint folder and read it back.
-
-    Later steps then start from files that outlive any executor, and Spark can
-    split a hot key of the table when it joins it.
-    """
-    path = scratch_path(frame.sparkSession, label)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+from viewpulse.session import stored
 
 
 def components(links: DataFrame) -> DataFrame:

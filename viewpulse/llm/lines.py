@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.llm.graph import stored
+from viewpulse.session import stored
+
 
 SPACE = "\t\n\x0b\x0c\r "
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -47,10 +48,12 @@ def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return words.select("id", F.aggregate("words", none, fill).alias("dropped"))
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = LEAST_CHARS) -> DataFrame:
+def without_repeated_lines(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = LEAST_CHARS, counts: bool = True
+) -> DataFrame:
     """All documents and columns, the text without lines that an earlier document holds.
 
-    Two columns follow: n_lines, the lines before, and n_dropped. A text that loses
+    With counts, two columns follow: n_lines, the lines before, and n_dropped. A text that loses
     nothing is as it was, null included; one that loses all lines is empty. Documents
     without an id keep all lines. Rows that share an id are one document.
     """
@@ -62,4 +65,6 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     n_dropped = F.aggregate(dropped, F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(bits))
     text = F.when(dropped.isNull(), F.col(f"a.{text_col}")).otherwise(kept)
     columns = [text.alias(c) if c == text_col else F.col(f"a.`{c}`") for c in docs.columns]
+    if not counts:
+        return rows.select(*columns)
     return rows.select(*columns, F.size(lines).cast("long").alias("n_lines"), F.coalesce(n_dropped, F.lit(0)).alias("n_dropped"))

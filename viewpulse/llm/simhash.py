@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewpulse.llm.arrow import IS_SPACE, LOWER_ASCII, blocks, sorted_runs, spread, utf8, words
-from viewpulse.llm.graph import components, stored
+from viewpulse.llm.graph import components
+from viewpulse.session import stored
 
 BITS = 64
 SEED = 42
