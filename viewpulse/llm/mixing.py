@@ -17,7 +17,7 @@ from viewpulse.session import stored
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_REPEATS = 3
 #: Documents of a source are dealt to slices of about this many, within which running sums are taken.
-SLICE_DOCS = 20_000
+SLICE_DOCS = 5_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), most: float = MOST_REPEATS) -> DataFrame:
