@@ -26,7 +26,7 @@ RADIUS = 30
 #: The rotation is learnt from at most this many vectors; every vector is indexed.
 SAMPLE, ROUNDS = 20_000, 30
 #: Large groups of candidates are compared in blocks of this many vectors.
-BLOCK = 1024
+BLOCK = 256
 
 
 def rotations(sample: np.ndarray, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
