@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewpulse.llm import embeddings, language, lines, mixing, packing, passages, prefixes, simhash, toxicity
 
-#: Documents whose checksum leaves this remainder are held out from training.
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+def held_out() -> Column:
+    """Documents whose checksum leaves no remainder are kept from training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,7 +51,7 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_network(spark: SparkSession, root: str) -> toxicity.Network:
     """The classifier, learnt from labelled documents that are not held out."""
-    return toxicity.train(table(spark, root, "documents"), table(spark, root, "labels").where(~HELD_OUT))
+    return toxicity.train(table(spark, root, "documents"), table(spark, root, "labels").where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -57,15 +59,15 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     network = toxicity_network(spark, root)
     scored = toxicity.toxicity(docs, network).withColumnRenamed("id", "doc_id")
-    return scored.select("doc_id", HELD_OUT.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Name every document's language from prototypes that never saw the held-out documents."""
     docs = table(spark, root, "documents")
-    named = language.languages(docs, language.prototypes(docs.where(~HELD_OUT)))
+    named = language.languages(docs, language.prototypes(docs.where(~held_out())))
     return named.select(F.col("id").alias("doc_id"), "lang", "score").select(
-        "doc_id", HELD_OUT.alias("held_out"), F.col("lang").alias("lang_pred"), "score"
+        "doc_id", held_out().alias("held_out"), F.col("lang").alias("lang_pred"), "score"
     )
 
 
