@@ -38,7 +38,7 @@ def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ranged = stored(ranged, "lines")
     first = ranged.groupBy("h", "h2").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     first = stored(first.select("h", "h2", "first"), "first-lines")
-    later = ranged.join(first, ["h", "h2"]).where("id > first")
+    later = ranged.join(first.hint("merge"), ["h", "h2"]).where("id > first")
     words = later.groupBy("id", F.floor(F.col("line") / 64).cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, line % 64)")).alias("bits")
     )
@@ -58,7 +58,8 @@ def without_repeated_lines(
     without an id keep all lines. Rows that share an id are one document.
     """
     maps = stored(dropped_lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col, least), "dropped-lines")
-    rows = docs.alias("a").join(maps.alias("b"), F.col(f"a.{id_col}") == F.col("b.id"), "left")
+    # the bitmaps grow with the documents, so they are never broadcast
+    rows = docs.alias("a").join(maps.hint("merge").alias("b"), F.col(f"a.{id_col}") == F.col("b.id"), "left")
     lines, dropped = lines_of(F.col(f"a.{text_col}")), F.col("b.dropped")
     gone = lambda i: F.coalesce(F.get(dropped, F.floor(i / 64).cast("int")), F.lit(0)).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), i % 64)) != 0
     kept = F.array_join(F.filter(lines, lambda _, i: ~gone(i)), "\n")
