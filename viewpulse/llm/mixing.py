@@ -124,5 +124,5 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
     plan = plan.select("id", "source", F.explode("copies").alias("copy"))
     plan = stored(plan.select("id", "source", F.col("copy.position").alias("position")), "copies")
     same = F.col(f"a.{id_col}").eqNullSafe(F.col("b.id")) & F.col(f"a.{source_col}").eqNullSafe(F.col("b.source"))
-    rows = docs.alias("a").join(plan.alias("b"), same)
+    rows = docs.alias("a").join(plan.hint("merge").alias("b"), same)  # the plan grows with the documents
     return rows.repartitionByRange("b.position").sortWithinPartitions("b.position").select("a.*")

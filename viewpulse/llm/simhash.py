@@ -176,5 +176,5 @@ def without_near_duplicates(
     own = F.col(id_col).cast("long"), F.xxhash64(text_col)
     rows = docs.withColumns({"__row": F.xxhash64(*own), "__row2": F.hash(*own)}).alias("a")
     same = (F.col("a.__row") == F.col("b.row")) & (F.col("a.__row2") == F.col("b.row2"))
-    rows = rows.join(kept.alias("b"), same, "left_semi").dropDuplicates(["__row", "__row2"])
+    rows = rows.join(kept.hint("merge").alias("b"), same, "left_semi").dropDuplicates(["__row", "__row2"])
     return rows.drop("__row", "__row2")
