@@ -1,7 +1,7 @@
 """Jobs that write the stored tables: one ingest cycle, a replay of all cycles,
 the legacy backfill and the channel dimension merge.
 
-Every job computes and materialises its batches (reliable checkpoints under
+Every job computes and materialises its batches (files under
 spark.checkpoint.dir) before its first write, appends without touching stored
 rows, and checks what is already stored, so running it again after a stop
 adds only what is missing.
@@ -17,6 +17,7 @@ from viewpulse.operators import idsets as ids
 from viewpulse.operators import legacy as lg
 from viewpulse.plans.common import Tables
 from viewpulse.plans.ingest import KINDS, cycle_as_of, cycle_order, video_details
+from viewpulse.session import stored
 from viewpulse.sources.responses import RESPONSE_KEY, of_cycle, once
 from viewpulse.sources.tables import (
     NAMES,
@@ -39,13 +40,13 @@ def _metrics(spark: SparkSession, pairs: list[tuple[str, int]]) -> DataFrame:
 def _append_new(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> int:
     """Append rows whose key is not in the table at path yet (null-safe); returns rows added."""
     if path_exists(spark, path):
-        stored = spark.read.schema(rows.schema).parquet(path).select(*key).distinct()
+        known = spark.read.schema(rows.schema).parquet(path).select(*key).distinct()
         cond = None
         for k in key:
-            c = rows[k].eqNullSafe(stored[k])
+            c = rows[k].eqNullSafe(known[k])
             cond = c if cond is None else cond & c
-        rows = rows.join(stored, cond, "left_anti")
-    rows = rows.checkpoint(eager=True)
+        rows = rows.join(known, cond, "left_anti")
+    rows = stored(rows, "append")
     n = rows.count()
     if n:
         rows.write.mode("append").parquet(path)
@@ -70,32 +71,32 @@ def ingest_cycle(
     """
     t = Tables(spark, root, names, landing)
     # A cycle's landed responses are bounded by one poll; read and dedup them once.
-    resp = {kind: once(of_cycle(t.responses(kind), cycle)).checkpoint(eager=True) for kind in KINDS}
+    resp = {kind: stored(once(of_cycle(t.responses(kind), cycle)), f"cycle-{kind}") for kind in KINDS}
     failed = sum(resp[k].where(F.col("error").isNotNull()).count() for k in ("channels", "counters"))
     if failed:
         raise CycleFailed(f"cycle {cycle}: {failed} channel or counters request(s) failed")
     as_of = as_of if as_of is not None else cycle_as_of(t, cycle)
 
-    existing = t.stored_ids().checkpoint(eager=True)
-    top = ids.top_trending(fl.chart_items(resp["charts"]), k, regions).checkpoint(eager=True)
+    existing = t.stored_ids()
+    top = stored(ids.top_trending(fl.chart_items(resp["charts"]), k, regions), "cycle-top")
     per_region = {r["region"]: r["n"] for r in top.groupBy("region").agg(F.count_distinct("video_id").alias("n")).collect()}
     trending = top.select("video_id").where(F.col("video_id").isNotNull()).distinct()
-    new = ids.new_video_ids(trending, existing)
+    new = stored(ids.new_video_ids(trending, existing), "cycle-new")
     tracked = ids.tracked_video_ids(existing, trending)
 
-    new = new.checkpoint(eager=True)
-    videos = video_details(t, cycle, as_of, only_ids=new, responses=resp).checkpoint(eager=True)
-    snapshots = ids.restrict_to_ids(fl.flatten_counters(resp["counters"]), tracked).checkpoint(eager=True)
+    videos = stored(video_details(t, cycle, as_of, only_ids=new, responses=resp), "cycle-videos")
+    snapshots = stored(ids.restrict_to_ids(fl.flatten_counters(resp["counters"]), tracked), "cycle-snapshots")
     rejected = fl.rejects(resp["videos"], "videos")
     for kind in ("channels", "counters"):
         rejected = rejected.unionByName(fl.rejects(resp[kind], kind))
-    rejected = rejected.checkpoint(eager=True)
+    rejected = stored(rejected, "cycle-rejects")
 
+    n_existing, n_new = existing.count(), new.count()
     counts = [
-        ("existing", existing.count()),
+        ("existing", n_existing),
         *[(f"region_{r}", per_region.get(r, 0)) for r in regions],
         ("trending", trending.count()),
-        ("new", new.count()),
+        ("new", n_new),
     ]
     # Writes: the cycle's video ledger, then videos, then snapshots and rejects.
     _append_new(spark, videos.select("video_id", F.lit(cycle).cast("long").alias("cycle_id")),
@@ -105,7 +106,7 @@ def ingest_cycle(
     _append_new(spark, rejected, table_path(root, names.rejects), ["kind", *RESPONSE_KEY, "position"])
     counts += [
         ("saved", saved),
-        ("tracked", tracked.count()),
+        ("tracked", n_existing + n_new),
         ("snapshots", added),
         ("rejected", rejected.count()),
     ]
@@ -151,8 +152,8 @@ def cycle_videos(spark: SparkSession, root: str, names: TableNames = NAMES) -> D
     path = table_path(root, "video_cycles")
     if not path_exists(spark, path):
         return spark.createDataFrame([], "video_id string, cycle_id bigint")
-    stored = spark.read.parquet(table_path(root, names.videos)).select("video_id")
-    return spark.read.parquet(path).join(stored, "video_id", "left_semi")
+    kept = spark.read.parquet(table_path(root, names.videos)).select("video_id")
+    return spark.read.parquet(path).join(kept, "video_id", "left_semi")
 
 
 def table_counts(spark: SparkSession, root: str, names: TableNames = NAMES) -> DataFrame:
@@ -180,8 +181,8 @@ def import_legacy(
     stored snapshot has the same id and fetch text. A rerun adds nothing.
     """
     first = lg.dedup_legacy_videos(master)
-    batch = lg.conform_legacy_videos(first, as_of).checkpoint(eager=True)
-    stats = lg.conform_legacy_statistics(daily).checkpoint(eager=True)
+    batch = stored(lg.conform_legacy_videos(first, as_of), "legacy-videos")
+    stats = stored(lg.conform_legacy_statistics(daily), "legacy-snapshots")
     master_lines = master.count()
     unique = batch.count()
     daily_lines = stats.count()

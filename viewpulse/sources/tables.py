@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from viewpulse.session import stored as staged
 from viewpulse.sources.schemas import STATISTICS_SCHEMA, VIDEO_COLUMNS, VIDEO_SCHEMA
 
 
@@ -94,8 +95,8 @@ def existing_video_ids(spark: SparkSession, root: str, names: TableNames = NAMES
 
 
 def _materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage before writing to a table the plan reads (reliable checkpoint)."""
-    return df.checkpoint(eager=True)
+    """Cut lineage before writing to a table the plan reads (files in the checkpoint folder)."""
+    return staged(df, "batch")
 
 
 def append_videos(spark: SparkSession, batch: DataFrame, root: str, names: TableNames = NAMES) -> dict:
