@@ -45,3 +45,32 @@ def approx_distinct_trending(top: DataFrame, rsd: float = 0.01) -> DataFrame:
     return top.groupBy("region").agg(
         F.approx_count_distinct("video_id", rsd).cast("double").alias("estimated_videos")
     )
+
+
+def chart_spread(top: DataFrame) -> DataFrame:
+    """Per pair of regions: how many videos charted in both, which region had them first, and by how long.
+
+    A video enters a region with the first cycle that lists it there; a cycle counts as a
+    whole from its earliest fetch. A video has at most one entry for each polled region.
+    """
+    top = top.where(F.col("video_id").isNotNull())
+    starts = top.groupBy("cycle_id").agg(F.min("fetched_at").alias("start"))
+    entries = top.select("video_id", "region", "cycle_id").distinct().join(starts, "cycle_id")
+    entries = entries.groupBy("video_id", "region").agg(F.min("start").alias("entry"))
+    sizes = entries.groupBy("region").agg(F.count("*").alias("n"))  # one row for each polled region
+    side = lambda rows, s: rows.withColumnsRenamed({c: f"{c}_{s}" for c in rows.columns if c != "video_id"})
+    pairs = side(sizes, "a").join(side(sizes, "b"), F.col("region_a") < F.col("region_b"))
+    both = side(entries, "a").join(side(entries, "b"), "video_id").where("region_a < region_b")
+    shared = both.groupBy("region_a", "region_b").agg(
+        F.count("*").alias("videos"),
+        F.count_if(F.col("entry_a") < F.col("entry_b")).alias("a_first"),
+        F.count_if(F.col("entry_a") > F.col("entry_b")).alias("b_first"),
+        F.count_if(F.col("entry_a") == F.col("entry_b")).alias("together"),
+        F.median(hours_between(F.col("entry_b"), F.col("entry_a"))).alias("median_lead_hours"),
+    )
+    counts = ["videos", "a_first", "b_first", "together"]
+    return pairs.join(shared, ["region_a", "region_b"], "left").fillna(0, counts).select(
+        "region_a", "region_b", *counts,
+        (F.col("videos") / (F.col("n_a") + F.col("n_b") - F.col("videos"))).alias("overlap"),
+        "median_lead_hours",
+    )

@@ -203,6 +203,10 @@ def multi_region_trending(spark: SparkSession, root: str) -> DataFrame:
     return ch.multi_region_trending(top_trending(spark, root))
 
 
+def chart_spread(spark: SparkSession, root: str) -> DataFrame:
+    return ch.chart_spread(top_trending(spark, root))
+
+
 def time_to_first_chart(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return ch.time_to_first_chart(ids.top_trending(fl.chart_items(t.responses("charts"))), parsed_videos(t.videos()))

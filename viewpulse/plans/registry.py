@@ -57,6 +57,7 @@ QUERIES = {
     "build_video_details": I_.build_video_details,
     "chart_residency": I_.chart_residency,
     "multi_region_trending": I_.multi_region_trending,
+    "chart_spread": I_.chart_spread,
     "time_to_first_chart": I_.time_to_first_chart,
     "approx_distinct_trending": I_.approx_distinct_trending,
     "unpolled_stored_videos": I_.unpolled_stored_videos,
