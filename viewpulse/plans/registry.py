@@ -73,6 +73,7 @@ QUERIES = {
     "sentiment_by_bucket": R_.sentiment_by_bucket,
     "text_cleaning_loss": R_.text_cleaning_loss,
     "tag_frequencies": R_.tag_frequencies,
+    "weekly_tag_trends": R_.weekly_tag_trends,
     "approx_top_tags": R_.approx_top_tags,
     "corpus_vocabulary": R_.corpus_vocabulary,
     "train_trend_classifier": R_.train_trend_classifier,

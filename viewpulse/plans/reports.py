@@ -9,8 +9,10 @@ from viewpulse.operators import features as feat
 from viewpulse.operators import labels as lab
 from viewpulse.operators import models
 from viewpulse.operators import reports as rp
+from viewpulse.operators.flatten import flatten_videos
 from viewpulse.operators.snapshots import valid_snapshots
 from viewpulse.plans.common import Tables
+from viewpulse.plans.ingest import top_trending
 
 
 def _labels(t: Tables) -> DataFrame:
@@ -40,6 +42,14 @@ def tag_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return rp.tag_frequencies(Tables(spark, root).videos())
 
 
+def weekly_tag_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Rising and falling tags of charting videos; videos not stored yet have the tags of their landed details."""
+    t = Tables(spark, root)
+    stored = t.videos().select("video_id", "tags")
+    landed = flatten_videos(t.responses("videos")).select("video_id", "tags").join(stored, "video_id", "left_anti")
+    return rp.weekly_tag_trends(top_trending(spark, root), stored.unionByName(landed))
+
+
 def approx_top_tags(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     return rp.approx_top_tags(Tables(spark, root).videos(), k)
 
