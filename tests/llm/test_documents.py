@@ -116,6 +116,20 @@ def test_shared_passages(docs, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def passages_between(spark, *texts):
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return sorted((r.id, r.start, r.words, r.other, r.other_start, r.other_words) for r in passages.shared_passages(frame).collect())
+
+
+def test_passages_on_both_sides_of_a_gap(spark):
+    one, two, phrase = prose(20, 60), prose(21, 60), prose(22, 30)
+    both = passages_between(spark, f"{one} {prose(23, 40)} {two}", f"{one} {prose(24, 40)} {two}")
+    assert [(i, o) for i, _, _, o, _, _ in both] == [(1, 0), (1, 0)]
+    assert all(abs(start - at) <= 3 and 60 <= n <= 66 for (_, start, n, *_), at in zip(both, (0, 100), strict=True))
+    after = passages_between(spark, f"{phrase} {prose(25, 40)} {two}", f"{phrase} {prose(26, 40)} {two}")
+    assert len(after) == 1 and abs(after[0][1] - 70) <= 3 and after[0][2] >= 60
+
+
 def test_chains_take_matches_in_order():
     runs = np.array([[0, 100, 20], [25, 127, 20], [50, 10, 30], [60, 160, 20]])
     assert passages.chains(runs, 30) == [(0, 80, 100, 180), (50, 80, 10, 40)]

@@ -4,7 +4,8 @@ Texts are cut into short runs of words, of which each stretch of text keeps the
 with the least hash as a seed, so that equal stretches keep equal seeds. A seed is
 matched with its first and with its previous occurrence, never with all others.
 Matches of two documents that lie in the same order are chained, with a cost for gaps,
-and what a chain spans is aligned word by word.
+and what a chain spans is aligned word by word. Every stretch of the alignment that is
+long and similar enough is a passage.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ K, STRETCH = 5, 12
 #: Each word of a gap between matches costs a chain this many matched words.
 GAP_COST = 0.25
 LEAST_WORDS, SIMILARITY = 40, 0.8
-#: Words that may differ in a row before an alignment gives up.
+#: Words that may differ in a row before an alignment looks for a longer match to go on from.
 REACH = 24
 
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -42,6 +43,16 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return value ^ value >> np.uint64(32), counts
 
 
+def run_hashes(word: np.ndarray, k: int) -> np.ndarray:
+    """A hash of the k words that begin at each place."""
+    n = max(len(word) - k + 1, 0)
+    value = np.zeros(n, np.uint64)
+    for i in range(k):
+        value = (value ^ word[i : i + n]) * M1
+        value ^= value >> np.uint64(31)
+    return value
+
+
 def seeds_of(word: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of kept seeds, the text of each and its place there."""
     ends = np.cumsum(counts)
@@ -49,10 +60,7 @@ def seeds_of(word: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     n = len(word) - K + 1
     if n < 1:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    value = np.zeros(n, np.uint64)
-    for k in range(K):
-        value = (value ^ word[k : k + n]) * M1
-        value ^= value >> np.uint64(31)
+    value = run_hashes(word, K)
     value[text[:n] != text[K - 1 :]] = np.iinfo(np.uint64).max  # reaches into the next text
     padded = np.concatenate([value, np.full(STRETCH - 1, np.iinfo(np.uint64).max)])
     least = np.min(np.lib.stride_tricks.sliding_window_view(padded, STRETCH), axis=1)
@@ -154,30 +162,68 @@ def chains(runs: np.ndarray, least: float) -> list[tuple[int, int, int, int]]:
     return found
 
 
-def aligned(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """Align two stretches of words from their starts: words matched, and where the last match ends in each.
-
-    Equal words are taken as far as they go; at a difference the nearest place where
-    two words match again is looked for, up to REACH words ahead.
-    """
-    i = j = matched = end_a = end_b = 0
+def next_match(a: np.ndarray, b: np.ndarray) -> tuple[int, int] | None:
+    """The nearest places where two words match again, up to REACH words ahead; further on, where K words do."""
+    x, y = a[: REACH + 1], b[: REACH + 1]
+    if min(len(x), len(y)) < 2:
+        return None
+    p, q = np.nonzero((x[:-1, None] == y[None, :-1]) & (x[1:, None] == y[None, 1:]))
+    reach = REACH
+    while not len(p) and reach < max(len(a), len(b)):
+        reach *= 4
+        _, p, q = np.intersect1d(run_hashes(a[:reach], K), run_hashes(b[:reach], K), return_indices=True)
+    if not len(p):
+        return None
+    k = np.lexsort((p + q, np.maximum(p, q)))[0]
+    return int(p[k]), int(q[k])
+
+
+def aligned(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Align two stretches of words from their starts: (place, other place, words) of all that is equal, in order."""
+    i, j, equal = 0, 0, []
     while i < len(a) and j < len(b):
         n = min(len(a) - i, len(b) - j)
         differ = np.flatnonzero(a[i : i + n] != b[j : j + n])
         same = int(differ[0]) if len(differ) else n
-        i, j, matched = i + same, j + same, matched + same
         if same:
-            end_a, end_b = i, j
-        x, y = a[i : i + REACH + 1], b[j : j + REACH + 1]
-        if len(x) < 2 or len(y) < 2:
-            break
-        again = (x[:-1, None] == y[None, :-1]) & (x[1:, None] == y[None, 1:])
-        p, q = np.nonzero(again)
-        if not len(p):
+            equal.append((i, j, same))
+        i, j = i + same, j + same
+        ahead = next_match(a[i:], b[j:])
+        if ahead is None:
             break
-        k = int(np.argmin(np.maximum(p, q) * REACH * 2 + p + q))
-        i, j = i + int(p[k]), j + int(q[k])
-    return matched, end_a, end_b
+        p, q = ahead
+        if p == q:  # single words between changed ones
+            equal += [(i + k, j + k, 1) for k in np.flatnonzero(a[i : i + p] == b[j : j + q]).tolist()]
+        i, j = i + p, j + q
+    return equal
+
+
+def similar_stretches(equal: list[tuple[int, int, int]], least: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
+    """Rows (start, words, other start, other words, similarity): the longest stretch of an alignment that is
+    long and similar enough, then the longest ones before and after it, and so on."""
+    if sum(n for _, _, n in equal) < similarity * least:
+        return []
+    a, b, n = np.array(equal, np.int64).T
+    total = np.cumsum(n)
+    waiting, out = [(0, len(n))], []
+    while waiting:
+        low, high = waiting.pop()
+        longest, found = 0, None
+        for s in range(low, high):
+            words, others = (x[s:high] + n[s:high] - x[s] for x in (a, b))
+            if max(words[-1], others[-1]) <= longest or total[high - 1] - total[s] + n[s] < similarity * least:
+                break
+            size = np.maximum(words, others)
+            share = (total[s:high] - total[s] + n[s]) / size
+            good = np.flatnonzero((np.minimum(words, others) >= least) & (share >= similarity))
+            if len(good) and size[good[-1]] > longest:
+                e = good[-1]
+                longest, found = size[e], (s, s + int(e) + 1)
+                row = (int(a[s]), int(words[e]), int(b[s]), int(others[e]), float(share[e]))
+        if found:
+            out.append(row)
+            waiting += [(low, found[0]), (found[1], high)]
+    return sorted(out)
 
 
 def shared_passages(
@@ -239,12 +285,9 @@ def shared_passages(
                     continue
                 (low, ahead), (other_low, other_ahead) = ([table.column(k)[r].as_py() for k in (2, 3)] for r in (a, c))
                 x, y = (np.frombuffer(table.column(4)[r].as_py(), np.uint64) for r in (a, c))
-                head, up, other_up = aligned(x[:ahead][::-1], y[:other_ahead][::-1])
-                tail, down, other_down = aligned(x[ahead:], y[other_ahead:])
-                n, other_n = up + down, other_up + other_down
-                share = (head + tail) / max(n, other_n, 1)
-                if min(n, other_n) >= least and share >= similarity:
-                    out.append((chain_id[a], low - up, n, other_low - other_up, other_n, share))
+                before = [(-i - n, -j - n, n) for i, j, n in reversed(aligned(x[:ahead][::-1], y[:other_ahead][::-1]))]
+                for start, n, other_start, other_n, share in similar_stretches(before + aligned(x[ahead:], y[other_ahead:]), least, similarity):
+                    out.append((chain_id[a], low + start, n, other_low + other_start, other_n, share))
             columns = list(zip(*out, strict=True)) or [()] * 6
             kinds = [pa.int64()] * 5 + [pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(columns, kinds, strict=True)], ["chain", "start", "words", "other_start", "other_words", "similarity"])
