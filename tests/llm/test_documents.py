@@ -130,6 +130,15 @@ def test_passages_on_both_sides_of_a_gap(spark):
     assert len(after) == 1 and abs(after[0][1] - 70) <= 3 and after[0][2] >= 60
 
 
+def test_passage_of_frequent_lines(spark):
+    lines = [prose(30 + k, 20) for k in range(3)]
+    alone = [f"{prose(100 + 10 * k + i, 30)} {lines[k]} {prose(200 + 10 * k + i, 30)}" for i in range(4) for k in range(3)]
+    passage = " ".join(lines)
+    # each line's first and previous occurrence lie in documents that do not hold the other lines
+    found = passages_between(spark, *alone[:6], f"{prose(40, 50)} {passage}", *alone[6:], f"{passage} {prose(41, 50)}")
+    assert [(i, o) for i, _, _, o, _, _ in found] == [(13, 6)] and found[0][2] >= 60
+
+
 def test_chains_take_matches_in_order():
     runs = np.array([[0, 100, 20], [25, 127, 20], [50, 10, 30], [60, 160, 20]])
     assert passages.chains(runs, 30) == [(0, 80, 100, 180), (50, 80, 10, 40)]

@@ -2,7 +2,8 @@
 
 Texts are cut into short runs of words, of which each stretch of text keeps the one
 with the least hash as a seed, so that equal stretches keep equal seeds. A seed is
-matched with its first and with its previous occurrence, never with all others.
+matched with its first and with its previous occurrence, never with all others; long
+seeds are kept besides short ones, as the parts of a passage may each be frequent.
 Matches of two documents that lie in the same order are chained, with a cost for gaps,
 and what a chain spans is aligned word by word. Every stretch of the alignment that is
 long and similar enough is a passage.
@@ -22,6 +23,8 @@ from viewpulse.session import stored
 
 #: Words in a seed, and neighbouring seeds of which one is kept: equal stretches of K + STRETCH - 1 words share one.
 K, STRETCH = 5, 12
+#: The same for long seeds. They cross the borders of frequent lines, and so lead to documents that share what is around too.
+LONG, LONG_STRETCH = 30, 11
 #: Each word of a gap between matches costs a chain this many matched words.
 GAP_COST = 0.25
 LEAST_WORDS, SIMILARITY = 40, 0.8
@@ -53,42 +56,58 @@ def run_hashes(word: np.ndarray, k: int) -> np.ndarray:
     return value
 
 
-def seeds_of(word: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of kept seeds, the text of each and its place there."""
+def seeds_of(word: np.ndarray, counts: np.ndarray, k: int, stretch: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of kept seeds of k words, the text of each and its place there."""
     ends = np.cumsum(counts)
     text = np.repeat(np.arange(len(counts)), counts)
-    n = len(word) - K + 1
+    n = len(word) - k + 1
     if n < 1:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-    value = run_hashes(word, K)
-    value[text[:n] != text[K - 1 :]] = np.iinfo(np.uint64).max  # reaches into the next text
-    padded = np.concatenate([value, np.full(STRETCH - 1, np.iinfo(np.uint64).max)])
-    least = np.min(np.lib.stride_tricks.sliding_window_view(padded, STRETCH), axis=1)
-    before = np.concatenate([np.zeros(STRETCH - 1, np.uint64), least])
-    kept = (np.max(np.lib.stride_tricks.sliding_window_view(before, STRETCH), axis=1) == value) & (value < np.iinfo(np.uint64).max)
+    value = run_hashes(word, k)
+    value[text[:n] != text[k - 1 :]] = np.iinfo(np.uint64).max  # reaches into the next text
+    padded = np.concatenate([value, np.full(stretch - 1, np.iinfo(np.uint64).max)])
+    least = np.min(np.lib.stride_tricks.sliding_window_view(padded, stretch), axis=1)
+    before = np.concatenate([np.zeros(stretch - 1, np.uint64), least])
+    kept = (np.max(np.lib.stride_tricks.sliding_window_view(before, stretch), axis=1) == value) & (value < np.iinfo(np.uint64).max)
     at = np.flatnonzero(kept)
     return value[at], text[at], at - (ends - counts)[text[at]]
 
 
 def matches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows (id, other, at, other_at): a seed's occurrence and an earlier document's, the first or the previous one."""
+    """Rows (id, other, at, other_at, words): a seed's occurrence and an earlier document's, the first or the previous one."""
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(1))
             for a, b in blocks(offsets):
-                value, text, at = seeds_of(*word_hashes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]))
+                found = word_hashes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                short, long = seeds_of(*found, K, STRETCH), seeds_of(*found, LONG, LONG_STRETCH)
+                value, text, at = (np.concatenate(x) for x in zip(short, long, strict=True))
+                value = value >> np.uint64(1) << np.uint64(1) | (np.arange(len(value)) >= len(short[0])).astype(np.uint64)  # long ones are odd
                 ids = batch.column(0).take(pa.array(text + a))
                 yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), ids, pa.array(at.astype(np.int32))], ["seed", "id", "at"])
 
+    def judged(rows: np.ndarray, low: int, high: int) -> pa.RecordBatch:
+        """Of the rows from low to high, those whose seed may occur again, with the occurrence before each."""
+        seed, doc, at = rows
+        same = seed[1:] == seed[:-1]
+        after, before = np.append(same, True)[low:high], np.append(True, same)[low:high]  # what lies beyond is not known
+        follows = (np.append(False, same & (doc[1:] != doc[:-1])))[low:high]
+        kept = after | before
+        other = [pa.array(np.append(0, x[:-1])[low:high][kept], mask=~follows[kept]) for x in (doc, at)]
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(x[low:high][kept]) for x in (seed, doc)), pa.array(at[low:high][kept].astype(np.int32)), *other],
+            ["seed", "id", "at", "other", "other_at"],
+        )
+
     def previous(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.zeros((3, 1), np.int64)
+        held = np.empty((3, 0), np.int64)  # the last row, which waits for the next one, and the one before it
         for batch in batches:
-            now = np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])
-            both = np.hstack([last, now])
-            follows = (both[0, 1:] == both[0, :-1]) & (both[1, 1:] != both[1, :-1])
-            before = [pa.array(both[k, :-1], mask=~follows) for k in (1, 2)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *before], ["seed", "id", "at", "other", "other_at"])
-            last = now[:, -1:] if batch.num_rows else last
+            rows = np.hstack([held, np.stack([c.to_numpy().astype(np.int64) for c in batch.columns])])
+            if batch.num_rows:
+                yield judged(rows, max(held.shape[1] - 1, 0), rows.shape[1] - 1)
+                held = rows[:, -2:]
+        if held.size:
+            yield judged(held, held.shape[1] - 1, held.shape[1])
 
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     rows = rows.mapInArrow(seed, "seed long, id long, at int")
@@ -96,9 +115,10 @@ def matches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = stored(rows.mapInArrow(previous, "seed long, id long, at int, other long, other_at long"), "seeds")
     first = rows.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id < last")
     first = stored(first.select("seed", F.col("first.id").alias("other"), F.col("first.at").cast("long").alias("other_at")), "first-seeds")
-    to_first = rows.drop("other", "other_at").join(first, "seed").where("id > other").select("id", "other", "at", "other_at")
-    to_previous = rows.where("other is not null").select("id", "other", "at", "other_at")
-    return to_first.unionByName(to_previous)
+    to_first = rows.drop("other", "other_at").join(first, "seed").where("id > other").select("seed", "id", "other", "at", "other_at")
+    to_previous = rows.where("other is not null").select("seed", "id", "other", "at", "other_at")
+    words = F.when(F.col("seed").bitwiseAND(1) == 1, LONG).otherwise(K).alias("words")
+    return to_first.unionByName(to_previous).select("id", "other", "at", "other_at", words)
 
 
 class Fenwick:
@@ -121,14 +141,16 @@ class Fenwick:
         return found
 
 
-def runs_on_diagonals(at: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Join matches that keep their distance, and are at most STRETCH words apart, to rows (start, other start, words)."""
+def runs_on_diagonals(at: np.ndarray, other: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Join matches that keep their distance, and have gaps under STRETCH - K words, to rows (start, other start, words)."""
     order = np.lexsort((at, other - at))
-    at, other = at[order], other[order]
-    new = np.append(True, (np.diff(other - at) != 0) | (np.diff(at) > STRETCH))
+    at, other, end = at[order], other[order], (at + words)[order]
+    diagonal = np.append(0, np.cumsum(np.diff(other - at) != 0)) * (int(end.max()) + 1)
+    end = np.maximum.accumulate(end + diagonal) - diagonal
+    new = np.append(True, (np.diff(diagonal) != 0) | (at[1:] - end[:-1] > STRETCH - K))
     heads = np.flatnonzero(new)
     tails = np.append(heads[1:], len(at)) - 1
-    runs = np.stack([at[heads], other[heads], at[tails] + K - at[heads]], axis=1)
+    runs = np.stack([at[heads], other[heads], end[tails] - at[heads]], axis=1)
     return runs[np.lexsort((runs[:, 1], runs[:, 0]))]
 
 
@@ -240,15 +262,15 @@ def shared_passages(
     """
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in sorted_runs(batches, keys=2):
-            ids, other, at, other_at = (c.to_numpy().astype(np.int64) for c in table.columns)
+            ids, other, at, other_at, n = (c.to_numpy().astype(np.int64) for c in table.columns)
             out = []
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-                if b - a > 1:
-                    out += [(int(ids[a]), int(other[a]), *c) for c in chains(runs_on_diagonals(at[a:b], other_at[a:b]), least / 4)]
+                if n[a:b].sum() >= least / 4:
+                    out += [(int(ids[a]), int(other[a]), *c) for c in chains(runs_on_diagonals(at[a:b], other_at[a:b], n[a:b]), least / 4)]
             columns = np.array(out, np.int64).reshape(-1, 6).T
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "other", "start", "end", "other_start", "other_end"])
 
-    found = matches(docs, id_col, text_col).distinct().repartition("id", "other").sortWithinPartitions("id", "other", "at")
+    found = matches(docs, id_col, text_col).repartition("id", "other").sortWithinPartitions("id", "other", "at")
     found = found.mapInArrow(chain, "id long, other long, start long, end long, other_start long, other_end long")
     found = stored(found.withColumn("chain", F.xxhash64(*found.columns)), "chains")
 
