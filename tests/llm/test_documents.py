@@ -139,6 +139,17 @@ def test_passage_of_frequent_lines(spark):
     assert [(i, o) for i, _, _, o, _, _ in found] == [(13, 6)] and found[0][2] >= 60
 
 
+@pytest.mark.parametrize(("every", "recall"), [(10, 0.95), (5, 0.8)])
+def test_passages_with_changed_words(spark, every, recall):
+    texts = []
+    for i in range(100):
+        passage = [f"{w}{k % 7}" for k, w in enumerate(prose(1000 + i, 50).split())]
+        changed = [f"new{k}" if k % every == every // 2 else w for k, w in enumerate(passage)]
+        texts += [f"{prose(2000 + i, 40)} {' '.join(passage)} {prose(3000 + i, 40)}", f"{prose(4000 + i, 60)} {' '.join(changed)} {prose(5000 + i, 9)}"]
+    found = {(i, o) for i, _, _, o, _, _ in passages_between(spark, *texts)}
+    assert len(found & {(2 * i + 1, 2 * i) for i in range(100)}) >= 100 * recall
+
+
 def test_chains_take_matches_in_order():
     runs = np.array([[0, 100, 20], [25, 127, 20], [50, 10, 30], [60, 160, 20]])
     assert passages.chains(runs, 30) == [(0, 80, 100, 180), (50, 80, 10, 40)]

@@ -1,9 +1,9 @@
 """Finding passages that documents share, word for word or nearly so.
 
-Texts are cut into short runs of words, of which each stretch of text keeps the one
-with the least hash as a seed, so that equal stretches keep equal seeds. A seed is
-matched with its first and with its previous occurrence, never with all others; long
-seeds are kept besides short ones, as the parts of a passage may each be frequent.
+Texts are cut into short runs of words, of which some are kept as seeds by their hashes,
+so that equal runs keep equal seeds. A seed is matched with its first and with its
+previous occurrence, never with all others; long seeds are kept besides short ones, as
+the parts of a passage may each be frequent.
 Matches of two documents that lie in the same order are chained, with a cost for gaps,
 and what a chain spans is aligned word by word. Every stretch of the alignment that is
 long and similar enough is a passage.
@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from viewpulse.llm.arrow import IS_SPACE, LOWER_ASCII, blocks, sorted_runs, utf8, words
 from viewpulse.session import stored
 
-#: Words in a seed, and neighbouring seeds of which one is kept: equal stretches of K + STRETCH - 1 words share one.
-K, STRETCH = 5, 12
-#: The same for long seeds. They cross the borders of frequent lines, and so lead to documents that share what is around too.
+#: Words in a short seed, and of how many one is kept, by its hash alone: changed words around it do not matter.
+K, ONE_OF = 4, 3
+#: Words in a long seed, and neighbouring ones of which one is kept. They cross the borders of frequent lines, and so lead to documents that share what is around too.
 LONG, LONG_STRETCH = 30, 11
-#: Each word of a gap between matches costs a chain this many matched words.
-GAP_COST = 0.25
+#: Each word of a gap between matches costs a chain this many matched words, in either text.
+GAP_COST = 0.05
+#: Matched words, gaps taken off, that start an alignment: two short seeds up to 20 words apart.
+ENOUGH = 6
 LEAST_WORDS, SIMILARITY = 40, 0.8
 #: Words that may differ in a row before an alignment looks for a longer match to go on from.
 REACH = 24
@@ -56,19 +58,27 @@ def run_hashes(word: np.ndarray, k: int) -> np.ndarray:
     return value
 
 
-def seeds_of(word: np.ndarray, counts: np.ndarray, k: int, stretch: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of kept seeds of k words, the text of each and its place there."""
+def seeds_of(word: np.ndarray, counts: np.ndarray, k: int, stretch: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of kept seeds of k words, the text of each and its place there.
+
+    Of each stretch of neighbours the one with the least hash is kept; without a
+    stretch, every seed whose hash is among the lowest of all.
+    """
     ends = np.cumsum(counts)
     text = np.repeat(np.arange(len(counts)), counts)
     n = len(word) - k + 1
     if n < 1:
         return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+    none = np.iinfo(np.uint64).max
     value = run_hashes(word, k)
-    value[text[:n] != text[k - 1 :]] = np.iinfo(np.uint64).max  # reaches into the next text
-    padded = np.concatenate([value, np.full(stretch - 1, np.iinfo(np.uint64).max)])
-    least = np.min(np.lib.stride_tricks.sliding_window_view(padded, stretch), axis=1)
-    before = np.concatenate([np.zeros(stretch - 1, np.uint64), least])
-    kept = (np.max(np.lib.stride_tricks.sliding_window_view(before, stretch), axis=1) == value) & (value < np.iinfo(np.uint64).max)
+    value[text[:n] != text[k - 1 :]] = none  # reaches into the next text
+    if stretch:
+        padded = np.concatenate([value, np.full(stretch - 1, none)])
+        least = np.min(np.lib.stride_tricks.sliding_window_view(padded, stretch), axis=1)
+        before = np.concatenate([np.zeros(stretch - 1, np.uint64), least])
+        kept = (np.max(np.lib.stride_tricks.sliding_window_view(before, stretch), axis=1) == value) & (value < none)
+    else:
+        kept = value < none // np.uint64(ONE_OF)
     at = np.flatnonzero(kept)
     return value[at], text[at], at - (ends - counts)[text[at]]
 
@@ -80,7 +90,7 @@ def matches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             data, offsets = utf8(batch.column(1))
             for a, b in blocks(offsets):
                 found = word_hashes(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                short, long = seeds_of(*found, K, STRETCH), seeds_of(*found, LONG, LONG_STRETCH)
+                short, long = seeds_of(*found, K), seeds_of(*found, LONG, LONG_STRETCH)
                 value, text, at = (np.concatenate(x) for x in zip(short, long, strict=True))
                 value = value >> np.uint64(1) << np.uint64(1) | (np.arange(len(value)) >= len(short[0])).astype(np.uint64)  # long ones are odd
                 ids = batch.column(0).take(pa.array(text + a))
@@ -142,12 +152,12 @@ class Fenwick:
 
 
 def runs_on_diagonals(at: np.ndarray, other: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Join matches that keep their distance, and have gaps under STRETCH - K words, to rows (start, other start, words)."""
+    """Join matches that keep their distance, and have short gaps, to rows (start, other start, words)."""
     order = np.lexsort((at, other - at))
     at, other, end = at[order], other[order], (at + words)[order]
     diagonal = np.append(0, np.cumsum(np.diff(other - at) != 0)) * (int(end.max()) + 1)
     end = np.maximum.accumulate(end + diagonal) - diagonal
-    new = np.append(True, (np.diff(diagonal) != 0) | (at[1:] - end[:-1] > STRETCH - K))
+    new = np.append(True, (np.diff(diagonal) != 0) | (at[1:] - end[:-1] > LONG_STRETCH))
     heads = np.flatnonzero(new)
     tails = np.append(heads[1:], len(at)) - 1
     runs = np.stack([at[heads], other[heads], end[tails] - at[heads]], axis=1)
@@ -265,8 +275,8 @@ def shared_passages(
             ids, other, at, other_at, n = (c.to_numpy().astype(np.int64) for c in table.columns)
             out = []
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-                if n[a:b].sum() >= least / 4:
-                    out += [(int(ids[a]), int(other[a]), *c) for c in chains(runs_on_diagonals(at[a:b], other_at[a:b], n[a:b]), least / 4)]
+                if n[a:b].sum() >= ENOUGH:
+                    out += [(int(ids[a]), int(other[a]), *c) for c in chains(runs_on_diagonals(at[a:b], other_at[a:b], n[a:b]), ENOUGH)]
             columns = np.array(out, np.int64).reshape(-1, 6).T
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "other", "start", "end", "other_start", "other_end"])
 
@@ -275,7 +285,7 @@ def shared_passages(
     found = stored(found.withColumn("chain", F.xxhash64(*found.columns)), "chains")
 
     # both sides of each chain, with what may belong to it on either end, fetch their words
-    margin = STRETCH + K
+    margin = LONG + LONG_STRETCH
     sides = found.select("chain", F.explode(F.array(
         F.struct(F.lit(0).alias("side"), F.col("id").alias("doc"), F.col("start").alias("low"), F.col("end").alias("high")),
         F.struct(F.lit(1).alias("side"), F.col("other").alias("doc"), F.col("other_start").alias("low"), F.col("other_end").alias("high")),
@@ -285,8 +295,10 @@ def shared_passages(
         for batch in batches:
             for row in range(0, batch.num_rows, 64):
                 part = batch.slice(row, 64)
-                value, counts = word_hashes(*utf8(part.column(4)))
-                begins = np.cumsum(counts) - counts
+                texts = part.column(4).dictionary_encode()  # a document's chains follow each other
+                value, counts = word_hashes(*utf8(texts.dictionary))
+                which = texts.indices.to_numpy()
+                begins, counts = (np.cumsum(counts) - counts)[which], counts[which]
                 low, high = (part.column(c).to_numpy() for c in (2, 3))
                 ahead = np.minimum(margin, low)
                 spans = [value[s + x - y : s + min(z + margin, n)].tobytes() for s, x, y, z, n in zip(begins, low, ahead, high, counts, strict=True)]
