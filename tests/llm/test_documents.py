@@ -93,7 +93,6 @@ def test_packing_holds_every_token_once(docs, rows, empty):
 
     folder = os.environ["TOKENIZER_DIR"]
     reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
     found = packing.packed(docs, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
     ids = {r[0]: np.array([*reference.encode(r[1] or "", add_special_tokens=False).ids, 1], "<u4") for r in rows}
     assert sum(r.length for r in found) == sum(len(ids[r[0]]) for r in rows)
@@ -107,6 +106,18 @@ def test_packing_holds_every_token_once(docs, rows, empty):
     assert packing.packed(empty, os.path.join(folder, "byte_bpe_50k.tiktoken")).count() == 0
 
 
+def test_packing_knows_added_tokens(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "a  <|endoftext|>\n\n b<|endoftext|><|endoftext|", "<|endoftext |>"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in packing.packed(frame, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect():
+        ids = np.array([*reference.encode(texts[r.id], add_special_tokens=False).ids, 1], "<u4")
+        assert (r.doc_tokens, r.ids_crc32) == (len(ids), zlib.crc32(ids))
+
+
 def test_shared_passages(docs, empty):
     found = passages.shared_passages(docs).collect()
     pairs = {(r.id, r.other) for r in found}

@@ -11,6 +11,8 @@ both of a fixed size, pass through the driver.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -34,10 +36,15 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 def encoding(ranks: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file, whose lines hold a token in base64 and its id."""
+    """The tokenizer of a rank file, whose lines hold a token in base64 and its id.
+
+    The vocabulary's JSON file beside it names the added tokens, which are found in texts as a whole.
+    """
     with open(ranks, "rb") as lines:
         ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ids, special_tokens={})
+    with open(f"{os.path.splitext(ranks)[0]}.json", encoding="utf-8") as vocabulary:
+        added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+    return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ids, special_tokens=added)
 
 
 def pieces(docs: DataFrame, ranks: str, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
@@ -54,7 +61,7 @@ def pieces(docs: DataFrame, ranks: str, id_col: str, text_col: str, window: int
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", disallowed_special=()), END_OF_TEXT).astype("<u4")
+                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
                     size = -(-len(piece) // STEP)
@@ -141,7 +148,8 @@ def packed(
 
     Columns: id, start (the document's ids before the piece), length, ids_crc32 (of its
     ids as little-endian unsigned 32-bit numbers), doc_tokens, sequence_id, offset.
-    ranks is the path of a byte-level vocabulary's rank file that every executor has. Each document
+    ranks is the path of a byte-level vocabulary's rank file that every executor has, with
+    the vocabulary's JSON file of the same name beside it. Each document
     ends with the id 1; an empty or null one is that id alone. Rows that repeat are
     packed each for itself, and a null id stays null. Other columns are not read.
     """
