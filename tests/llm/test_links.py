@@ -48,3 +48,19 @@ def test_conversations_from_quotes(spark):
     }
     assert [found[i].text for i in (2, 3, 4, 7)] == ["Yes.\nWhere?", "Here.", "There, rather.", ""]
     assert quotes.conversations(frame.limit(0)).count() == 0
+
+
+def test_nearest_known_ancestor_and_parts_of_messages(spark):
+    # messages made up for the test; the second of the first thread is missing
+    messages = [
+        (1, "Who brings the tent?"),
+        (3, "> > Who brings the tent?\n> I lost that mail.\nI do."),
+        (4, "> > > Who brings the tent?\n> > I lost that mail.\n> \nFine."),
+        (5, "First point.\nSecond point.\nThird point.\nFourth point.\nFifth point."),
+        (6, "> Second point.\n> Third point.\nAgreed."),
+        (7, "> Second point.\n> Third point.\n> Fourth point.\nNo."),
+        (8, "> First point.\n> Nobody said this.\n> Nor this.\nWhat?"),
+    ]
+    frame = spark.createDataFrame(messages, "message_id long, text string")
+    found = {r.id: r.parent for r in quotes.conversations(frame).collect()}
+    assert found == {1: None, 3: 1, 4: 1, 5: None, 6: 5, 7: 5, 8: None}

@@ -2,7 +2,8 @@
 
 Replies carry the text they answer behind marks (">", ">>" and so on). Every quoted
 passage is normalised and hashed, and the hash leads to the message that said it
-first. What remains are chains of replies without any quotes.
+first; where the direct parent is missing, deeper quotes lead to the nearest known
+ancestor. What remains are chains of replies without any quotes.
 """
 
 from __future__ import annotations
@@ -28,30 +29,37 @@ def passage_key(lines: list[str]) -> int | None:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) - (1 << 63) if text else None
 
 
-def parsed(text: str | None) -> tuple[str, list[str], list[tuple[list[str], list[str]]]]:
-    """A message's own text, all that it quotes directly, and each quoted passage with what that one quotes."""
+def piece_keys(lines: list[str]) -> list[int]:
+    """The hashes of all lines that are not blank, and of each two neighbours among them."""
+    said = [x for x in lines if x.strip()]
+    return sorted({passage_key(x) for x in [*([a] for a in said), *map(list, zip(said, said[1:]))]} - {None})
+
+
+def parsed(text: str | None) -> tuple[str, list[str], list[dict[int, list[str]]]]:
+    """A message's own text, all that it quotes directly, and the lines of each quoted passage by their level."""
     own: list[str] = []
-    passages: list[tuple[list[str], list[str]]] = []
+    passages: list[dict[int, list[str]]] = []
     inside = False
     for line in (text or "").split("\n"):
         marks = MARKS.match(line)
         level = marks[0].count(">") if marks else 0
         if level and not inside:
-            passages.append(([], []))
+            passages.append({})
             while own and (not own[-1].strip() or INTRODUCTION.match(own[-1])):
                 own.pop()
-        if level in (1, 2):
-            passages[-1][level - 1].append(line[marks.end() :])
-        elif not level:
+        if level:
+            passages[-1].setdefault(level, []).append(line[marks.end() :])
+        else:
             own.append(line)
         inside = bool(level)
-    return "\n".join(own).strip(), [x for p in passages for x in p[0]], passages
+    return "\n".join(own).strip(), [x for p in passages for x in p.get(1, [])], passages
 
 
 def parse_messages(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
-    """Rows (id, text, key, context, parts, quotes): own text, its hash, that of what it quotes, of its lines, and its quotes'."""
-    columns = "id long, text string, key long, context long, parts array<long>, quotes array<struct<key: long, context: long>>"
-    quote = pa.list_(pa.struct([("key", pa.int64()), ("context", pa.int64())]))
+    """Rows (id, text, key, context, parts, quotes): own text, its hash, that of what it quotes, of its pieces, and its quotes'."""
+    quote = "struct<level: long, key: long, context: long, pieces: array<long>>"
+    columns = f"id long, text string, key long, context long, parts array<long>, quotes array<{quote}>"
+    quote = pa.list_(pa.struct([*((c, pa.int64()) for c in ("level", "key", "context")), ("pieces", pa.list_(pa.int64()))]))
     kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int64()), quote]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,9 +67,11 @@ def parse_messages(messages: DataFrame, id_col: str = "message_id", text_col: st
             rows = []
             for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 own, quoted, passages = parsed(text)
-                parts = {passage_key([x]) for x in own.split("\n")} - {None}
-                quotes = [{"key": passage_key(a), "context": passage_key(b)} for a, b in passages if passage_key(a) is not None]
-                rows.append((key, own, passage_key([own]), passage_key(quoted), sorted(parts), quotes))
+                quotes = [
+                    {"level": level, "key": passage_key(lines), "context": passage_key(p.get(level + 1, [])), "pieces": piece_keys(lines)}
+                    for p in passages for level, lines in p.items() if passage_key(lines) is not None
+                ]
+                rows.append((key, own, passage_key([own]), passage_key(quoted), piece_keys(own.split("\n")), quotes))
             values = list(zip(*rows, strict=True)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(v, k) for v, k in zip(values, kinds, strict=True)], ["id", "text", "key", "context", "parts", "quotes"]
@@ -71,21 +81,30 @@ def parse_messages(messages: DataFrame, id_col: str = "message_id", text_col: st
 
 
 def reply_links(found: DataFrame) -> DataFrame:
-    """Rows (id, parent): the latest of the messages that a reply quotes.
+    """Rows (id, parent): the latest of the messages that a reply quotes at the lowest level where any is known.
 
     A quote leads to the first message with that text that quotes the same itself; if
-    there is none, to the first one with that text or line, whatever it quotes. Messages
-    come before their replies by id.
+    there is none, to the first one with that text, line or two lines, whatever it quotes;
+    and if there is none either, to the one that at least half of the quote's lines and
+    neighbouring lines lead to. Messages come before their replies by id.
     """
     none = F.lit(0).cast("long")
     said = found.where("key is not null").groupBy("key", F.coalesce("context", none).alias("context")).agg(F.min("id").alias("parent"))
     part = found.select("id", F.explode(F.array_union("parts", F.array_compact(F.array("key")))).alias("key"))
     part = part.groupBy("key").agg(F.min("id").alias("loose"))
+    part = stored(part, "parts")
     quotes = found.where("id is not null").select("id", F.explode("quotes").alias("q"))
-    quotes = quotes.select("id", F.col("q.key").alias("key"), F.coalesce("q.context", none).alias("context"))
-    linked = quotes.join(stored(said, "said"), ["key", "context"], "left").join(stored(part, "parts"), "key", "left")
+    quotes = quotes.select("id", "q.level", "q.key", F.coalesce("q.context", none).alias("context"), "q.pieces")
+    linked = quotes.join(stored(said, "said"), ["key", "context"], "left").join(part, "key", "left")
     earlier = lambda c: F.when(F.col(c) < F.col("id"), F.col(c))
-    return linked.groupBy("id").agg(F.max(F.coalesce(earlier("parent"), earlier("loose"))).alias("parent"))
+    linked = linked.select("id", "level", "key", "pieces", F.coalesce(earlier("parent"), earlier("loose")).alias("parent"))
+    linked = stored(linked, "quotes")
+    pieces = linked.where("parent is null").select("id", "level", F.col("key").alias("quote"), "pieces").distinct()
+    pieces = pieces.select("id", "level", "quote", F.size("pieces").alias("n"), F.explode("pieces").alias("key"))
+    partly = pieces.join(part, "key").where("loose < id").groupBy("id", "level", "quote", "n", F.col("loose").alias("parent")).count()
+    known = linked.where("parent is not null").select("id", "level", "parent")
+    known = known.unionByName(partly.where("2 * count >= n").select("id", "level", "parent"))
+    return known.groupBy("id").agg(F.max(F.struct(-F.col("level"), "parent")).getField("parent").alias("parent"))
 
 
 def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
