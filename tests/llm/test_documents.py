@@ -201,6 +201,14 @@ def test_languages(spark, empty):
     assert language.prototypes(empty) == {} and {r.lang for r in language.languages(docs, {}).collect()} == {"und"}
 
 
+def test_single_letters_have_a_language(spark):
+    known = spark.createDataFrame([(1, "x y z", "p"), (2, "a b \u4e2d", "q")], "doc_id long, text string, lang string")
+    texts = ["x", "5 a", "\u4e2d", "7", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.id: r.lang for r in language.languages(docs, language.prototypes(known)).collect()}
+    assert [found[i] for i in range(5)] == ["p", "q", "q", "und", "und"]
+
+
 def test_toxicity_learns_marked_words(spark, empty, monkeypatch):
     monkeypatch.setattr(toxicity, "STEPS", 150)
     bad = ["vorgle", "snarkish", "plomf"]  # made up for the test

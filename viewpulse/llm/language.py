@@ -25,7 +25,7 @@ UNKNOWN = "und"
 
 
 class Profiler:
-    """Counts letter trigrams, with one gap for whatever stands between words, and bundles their vectors."""
+    """Counts letter trigrams, with one gap for whatever stands between words and at either end, and bundles their vectors."""
 
     def __init__(self) -> None:
         self.is_letter = np.array([chr(c).isalpha() for c in range(0x110000)])
@@ -41,9 +41,10 @@ class Profiler:
         lower = pc.utf8_lower(texts.fill_null(""))
         codes = np.frombuffer("".join(lower.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.int64)
         lengths = pc.utf8_length(lower).to_numpy()
-        text = np.repeat(np.arange(len(texts)), lengths + 1)
-        codes = np.insert(np.where(self.is_letter[codes], codes, 32), np.cumsum(lengths), 32)
-        kept = (codes != 32) | (np.append(32, codes[:-1]) != 32)
+        text = np.repeat(np.arange(len(texts)), lengths + 2)
+        ends = np.cumsum(lengths)
+        codes = np.insert(np.where(self.is_letter[codes], codes, 32), np.concatenate([ends - lengths, ends]), 32)
+        kept = (codes != 32) | (np.append(32, codes[:-1]) != 32) | (np.append(-1, text[:-1]) != text)
         codes, text = codes[kept], text[kept]
         first, middle, last = codes[:-2], codes[1:-1], codes[2:]
         inside = text[:-2] == text[2:]
