@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.llm import embeddings, language, lines, mixing, packing, passages, prefixes, simhash, toxicity
+from viewpulse.llm import clusters, divergence, embeddings, language, licenses, lines, mixing, packing, passages, prefixes, simhash, toxicity
 
 
 def held_out() -> Column:
@@ -88,3 +88,35 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """List every passage of 40 words or more that a document shares, nearly or exactly, with an earlier one."""
     found = passages.shared_passages(table(spark, root, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "other": "other_doc_id"})
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Divide all embeddings of 64 components among 8 clusters, with a checksum of each one's centroid."""
+    found = clusters.clusters(table(spark, root, "embeddings"), count=8, rounds=10, dims=64)
+    checksum = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select(
+        F.col("id").alias("vec_id"), F.col("cluster").cast("int"), "distance", "cluster_inertia", "inertia", checksum.alias("centroid_sha256")
+    )
+
+
+def labelled(docs: DataFrame) -> DataFrame:
+    """What the licence statements of each document say: set phrases (base) and near matches of known notices."""
+    found = licenses.license_statements(docs)
+    joined = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+    shares = F.concat(F.transform("places", lambda _: F.lit(1.0)), F.col("blocks.share"), F.array(F.lit(0.0)))
+    return found.select(
+        F.col("id").alias("doc_id"), "n_words", F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"), F.array_max("places.word").alias("last_word"),
+        joined(F.col("places.label")).alias("base_labels"),
+        joined(F.concat("places.label", "blocks.label")).alias("labels"), F.array_max(shares).alias("score"),
+    )
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Label every document with the licences that it names."""
+    return labelled(table(spark, root, "documents"))
+
+
+def source_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rank how far each source of a language is from the others, and which terms it prefers."""
+    return divergence.source_divergence(table(spark, root, "documents"))
