@@ -118,7 +118,7 @@ def price(n: Column, all_words: Column, all_terms: Column) -> Column:
 def gap(p: Column | str, q: Column | str) -> Column:
     """How far price p is from price q: its squared difference over q, rounded down."""
     p, q = (F.col(c) if isinstance(c, str) else c for c in (p, q))
-    return F.call_function("div", (p - q) * (p - q), q).cast("decimal(38,0)")
+    return F.call_function("div", (p - q) * (p - q), q)
 
 
 def source_divergence(
@@ -151,18 +151,19 @@ def source_divergence(
     })
     priced = stored(priced.select("lang", "source", "term", "total", "p", "p0", "q"), "priced-terms")
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    preferred = priced.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), gap("p", "q").cast("long").alias("value"))
+    preferred = priced.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), gap("p", "q").alias("value"))
     preferred = preferred.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
 
     # Each sum starts as if no term occurred in either source, and is put right first for terms of
     # the one, then of the other, then for those of both.
     others = sources.select("lang", F.col("source").alias("item"), F.col("p0").alias("q0"))
     pairs = sources.join(others, "lang").where("source != item")
-    none = pairs.select("lang", "source", "item", (F.col("n_terms") * gap("p0", "q0")).alias("value"))
+    worth = lambda terms, each: F.col(terms) * each.cast("decimal(20,0)")
+    none = pairs.select("lang", "source", "item", worth("n_terms", gap("p0", "q0")).alias("value"))
     margins = priced.groupBy("lang", "source", "p", "p0").agg(F.count("*").alias("terms")).join(others, "lang").where("source != item")
-    here = margins.select("lang", "source", "item", (F.col("terms") * (gap("p", "q0") - gap("p0", "q0"))).alias("value"))
-    there = margins.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), (F.col("terms") * (gap("q0", "p") - gap("q0", "p0"))).alias("value"))
-    both = joint_tables(priced).select("lang", "source", "item", (F.col("terms") * (gap("p", "q") - gap("p", "q0") - gap("p0", "q") + gap("p0", "q0"))).alias("value"))
+    here = margins.select("lang", "source", "item", worth("terms", gap("p", "q0") - gap("p0", "q0")).alias("value"))
+    there = margins.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), worth("terms", gap("q0", "p") - gap("q0", "p0")).alias("value"))
+    both = joint_tables(priced).select("lang", "source", "item", worth("terms", gap("p", "q") - gap("p", "q0") - gap("p0", "q") + gap("p0", "q0")).alias("value"))
     whole = none.unionByName(here).unionByName(there).unionByName(both).groupBy("lang", "source", "item").agg(F.sum("value").cast("long").alias("value"))
     whole = whole.select("lang", "source", F.lit("pair").alias("part"), "item", "value").withColumn("rank", F.row_number().over(order))
     return whole.unionByName(preferred)
