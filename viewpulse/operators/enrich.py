@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 SUMMARY_COLUMNS = ["avg_comment_sentiment", "comment_sentiment_std", "avg_top_comment_replies"]
 
 
-def enrich_with_channels(videos: DataFrame, channels: DataFrame) -> DataFrame:
-    """Six channel attributes per video; an unknown channel gives zero counts and null text."""
+def enrich_with_channels(videos: DataFrame, channels: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """Six channel attributes per video; an unknown channel gives zero counts and null text.
+
+    key has the columns that videos and channels share, by default channel_id.
+    """
+    key = key or ["channel_id"]
     ch = channels.select(
-        "channel_id",
+        *key,
         F.col("subscriber_count").alias("_subs"),
         F.col("video_count").alias("_vids"),
         F.col("published_at").alias("channel_published_at"),
@@ -19,7 +23,7 @@ def enrich_with_channels(videos: DataFrame, channels: DataFrame) -> DataFrame:
         F.col("keywords").alias("channel_keywords"),
         F.col("topic_categories").alias("channel_topic_categories"),
     )
-    j = videos.join(ch, "channel_id", "left")
+    j = videos.join(ch, key, "left")
     return j.select(
         *[c for c in videos.columns],
         F.coalesce(F.col("_subs"), F.lit(0).cast("long")).alias("subscriber_count"),

@@ -86,13 +86,13 @@ def well_formed(responses: DataFrame, kind: str) -> DataFrame:
     return flagged.where(F.col("_ok")).drop("_ok")
 
 
-def _newest_per(rows: DataFrame, key: str) -> DataFrame:
+def _newest_per(rows: DataFrame, *key: str) -> DataFrame:
     """One row per key: the row of the latest fetched response, then the higher position.
 
     A key recurs only in the few responses that returned it, so each window
     partition is small.
     """
-    w = Window.partitionBy(key).orderBy(F.col("_fetched").desc_nulls_last(), F.col("position").desc())
+    w = Window.partitionBy(*key).orderBy(F.col("_fetched").desc_nulls_last(), F.col("position").desc())
     ranked = rows.withColumn("_fetched", parse_utc(F.col("fetched_at"))).withColumn("_n", F.row_number().over(w))
     return ranked.where(F.col("_n") == 1)
 
@@ -100,12 +100,13 @@ def _newest_per(rows: DataFrame, key: str) -> DataFrame:
 def flatten_videos(responses: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
     """Video-details items as the 21 own columns of the video table, one row per id.
 
-    only_ids restricts the items to those ids before they are assembled.
+    only_ids restricts the items to those ids before they are assembled; with a column cycle_id,
+    to the items of that cycle.
     """
     i = "item."
     items = well_formed(responses, "videos")
     if only_ids is not None:
-        items = items.withColumn("video_id", F.col("item.id")).join(only_ids, "video_id", "left_semi")
+        items = items.withColumn("video_id", F.col("item.id")).join(only_ids, only_ids.columns, "left_semi")
     flat = items.select(
         "fetched_at",
         "position",
@@ -157,9 +158,13 @@ CHANNEL_ATTRS = ["channel_id", "subscriber_count", "video_count", "published_at"
                  "topic_categories"]
 
 
-def flatten_channels(responses: DataFrame) -> DataFrame:
-    """One attribute row per channel; the latest fetched item wins, then the higher position."""
-    return _newest_per(channel_rows(responses), "channel_id").select(*CHANNEL_ATTRS)
+def flatten_channels(responses: DataFrame, by_cycle: bool = False) -> DataFrame:
+    """One attribute row per channel; the latest fetched item wins, then the higher position.
+
+    by_cycle gives a row for each cycle that returned the channel.
+    """
+    cycle = ["cycle_id"] if by_cycle else []
+    return _newest_per(channel_rows(responses), *cycle, "channel_id").select(*cycle, *CHANNEL_ATTRS)
 
 
 def flatten_counters(responses: DataFrame, keep_origin: bool = False) -> DataFrame:

@@ -120,7 +120,7 @@ def corpus_job(spark: SparkSession, root: str, out: str) -> DataFrame:
 
     Returns the published (video_id, line) rows, materialised once.
     """
-    lines = build_corpus(spark, root).checkpoint(eager=True)
+    lines = stored(build_corpus(spark, root), "corpus-lines")
     write_corpus(lines, out)
     return lines
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from viewpulse.plans import features as F_
+from viewpulse.plans import history as H_
 from viewpulse.plans import ingest as I_
 from viewpulse.plans import legacy as L_
 from viewpulse.plans import reports as R_
@@ -83,4 +84,12 @@ QUERIES = {
     "early_training_set": R_.early_training_set,
     "view_velocity": R_.view_velocity,
     "channel_history": R_.channel_history,
+    "chart_runs": H_.chart_runs,
+    "chart_survival": H_.chart_survival,
+    "shared_chart_time": H_.shared_chart_time,
+    "trend_report": H_.trend_report,
+    "rolling_distinct_trending": H_.rolling_distinct_trending,
+    "snapshot_channel_counts": H_.snapshot_channel_counts,
+    "view_growth_phases": H_.view_growth_phases,
+    "leading_tags": H_.leading_tags,
 }

@@ -42,12 +42,16 @@ def tag_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return rp.tag_frequencies(Tables(spark, root).videos())
 
 
+def known_videos(t: Tables, column: str) -> DataFrame:
+    """A column of every known video: as stored or, for one not stored yet, from its landed details."""
+    stored = t.videos().select("video_id", column)
+    landed = flatten_videos(t.responses("videos")).select("video_id", column).join(stored, "video_id", "left_anti")
+    return stored.unionByName(landed)
+
+
 def weekly_tag_trends(spark: SparkSession, root: str) -> DataFrame:
-    """Rising and falling tags of charting videos; videos not stored yet have the tags of their landed details."""
-    t = Tables(spark, root)
-    stored = t.videos().select("video_id", "tags")
-    landed = flatten_videos(t.responses("videos")).select("video_id", "tags").join(stored, "video_id", "left_anti")
-    return rp.weekly_tag_trends(top_trending(spark, root), stored.unionByName(landed))
+    """Rising and falling tags of charting videos."""
+    return rp.weekly_tag_trends(top_trending(spark, root), known_videos(Tables(spark, root), "tags"))
 
 
 def approx_top_tags(spark: SparkSession, root: str, k: int = 100) -> DataFrame:

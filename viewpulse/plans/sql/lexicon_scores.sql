@@ -46,7 +46,7 @@ toks AS (
   SELECT video_id, position, unnest(list_filter(regexp_split_to_array(coalesce(text, ''), '[\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+'), lambda x: x <> '')) AS tok
   FROM top WHERE NOT malformed
 ),
-lex AS (SELECT token, round(valence * 10000)::BIGINT AS units FROM lexicon),
+lex AS (SELECT lower(l.token) AS token, round(arg_min(valence, l.token) * 10000)::BIGINT AS units FROM lexicon l GROUP BY lower(l.token)),
 tv AS (
   SELECT t.video_id, t.position, coalesce(a.units, b.units, 0) AS units
   FROM toks t
