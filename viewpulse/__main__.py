@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 
-from viewpulse.plans import features, ingest, jobs
+from viewpulse.plans import features, ingest, jobs, rebuild
 from viewpulse.plans.common import Tables
 from viewpulse.plans.registry import QUERIES
 from viewpulse.session import get_session
@@ -20,6 +20,10 @@ def main(arguments: list[str] | None = None) -> None:
     build = job.add_parser("build-features", help="publish the feature table")
     build.add_argument("root")
     build.add_argument("out")
+    build.add_argument("--view", help="catalog view that leads to the newest build")
+    anew = job.add_parser("rebuild", help="rebuild all tables from the legacy extracts and every landed response")
+    anew.add_argument("landing")
+    anew.add_argument("root", help="a new folder for the tables")
     query = job.add_parser("query", help="show or save the result of a query")
     query.add_argument("name", choices=sorted(QUERIES))
     query.add_argument("root")
@@ -30,7 +34,9 @@ def main(arguments: list[str] | None = None) -> None:
         number = args.cycle if args.cycle is not None else ingest.next_cycle(Tables(spark, args.root, landing=args.landing))
         jobs.ingest_cycle(spark, args.root, args.landing, number).show(100, truncate=False)
     elif args.job == "build-features":
-        features.feature_job(spark, args.root, args.out)
+        features.feature_job(spark, args.root, args.out, args.view)
+    elif args.job == "rebuild":
+        rebuild.rebuild(spark, args.landing, args.root)
     else:
         result = QUERIES[args.name](spark, args.root)
         result.write.parquet(args.out) if args.out else result.show(100, truncate=False)

@@ -13,7 +13,7 @@ from viewpulse.operators import labels as lab
 from viewpulse.operators import snapshots as snap
 from viewpulse.plans.common import Tables
 from viewpulse.session import stored
-from viewpulse.sources.tables import read_features, write_corpus, write_features
+from viewpulse.sources.tables import publish_view, read_features, write_corpus, write_features
 
 
 def trend_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -109,19 +109,27 @@ def build_corpus(spark: SparkSession, root: str) -> DataFrame:
     return feat.build_corpus(t.videos(), t.statistics())
 
 
-def feature_job(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Build the feature table from a table root and publish it under out; returns the build."""
+def feature_job(spark: SparkSession, root: str, out: str, view: str | None = None) -> DataFrame:
+    """Build the feature table from a table root and publish it under out; returns the build.
+
+    A catalog view of the given name then leads to this build, in place of earlier ones.
+    """
     write_features(build_features(spark, root), out)
+    if view:
+        publish_view(spark, view, out)
     return read_features(spark, out)
 
 
-def corpus_job(spark: SparkSession, root: str, out: str) -> DataFrame:
+def corpus_job(spark: SparkSession, root: str, out: str, view: str | None = None) -> DataFrame:
     """Build the corpus from a table root and publish it as text under out.
 
-    Returns the published (video_id, line) rows, materialised once.
+    Returns the published (video_id, line) rows, materialised once. A catalog view of the given
+    name then leads to the published text.
     """
     lines = stored(build_corpus(spark, root), "corpus-lines")
     write_corpus(lines, out)
+    if view:
+        publish_view(spark, view, out, "text")
     return lines
 
 

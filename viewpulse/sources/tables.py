@@ -186,6 +186,11 @@ def latest_build(spark: SparkSession, path: str) -> str:
     return f"{path.rstrip('/')}/{max(done)}"
 
 
+def publish_view(spark: SparkSession, view: str, path: str, fmt: str = "parquet") -> None:
+    """Let a view of the session's catalog lead to the newest complete build under path."""
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {fmt}.`{latest_build(spark, path)}`")
+
+
 def write_features(df: DataFrame, path: str) -> str:
     """Publish the feature table as a new Parquet build under path; returns its folder.
 
