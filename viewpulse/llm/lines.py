@@ -1,14 +1,16 @@
 """Dropping lines that an earlier document holds already.
 
-Hashed lines are range-partitioned with document and position as secondary sort,
-so that one frequent line is spread over many tasks. First occurrences are taken
-from these sorted streams, and what goes back to the texts is a bitmap of dropped
-lines for each document, in words of 64 bits without the trailing empty ones.
+Hashed lines are range-partitioned with document and position as secondary sort. Each
+run of equal lines in this stream begins with the document that holds the line first, so
+what follows from other documents is dropped. One frequent line may belong to a third of
+all rows: it is cut into slices by document, each a run of its own, and the first
+documents of a line's few slices are compared once more. What goes back to the texts is a bitmap of
+dropped lines for each document, in words of 64 bits without the trailing empty ones.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewpulse.session import stored
@@ -17,6 +19,9 @@ from viewpulse.session import stored
 SPACE = "\t\n\x0b\x0c\r "
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_CHARS = 10
+#: A line's documents are cut into so many slices of about the same size.
+SLICES = 128
+COUNTS = ["n_lines", "n_dropped"]
 
 
 def lines_of(text: Column) -> Column:
@@ -25,27 +30,33 @@ def lines_of(text: Column) -> Column:
 
 
 def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: int = LEAST_CHARS) -> DataFrame:
-    """One row (id, dropped) for each document that loses lines; dropped is its bitmap as array<long>.
+    """One row (id, text_hash, dropped) for each text that loses lines; dropped is its bitmap as array<long>.
 
     Lines are compared without white space at their ends and with A-Z lower-cased. A
     line of `least` characters or more stays only in the document with the smallest id
     that holds it, there as often as it stands.
     """
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(lines_of(F.translate(text_col, UPPER, LOWER))).alias("line", "text"))
+    shares = [i / SLICES for i in range(1, SLICES)]
+    cuts = docs.agg(F.percentile_approx(F.col(id_col).cast("long"), shares, 10 * SLICES)).first()[0] or []
+    piece = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))).cast("array<bigint>"), lambda cut: cut < F.col("id")))
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), lines_of(F.translate(text_col, UPPER, LOWER)).alias("lines"))
+    rows = rows.select("id", "text_hash", piece.alias("piece"), F.posexplode("lines").alias("line", "text"))
     key = F.btrim("text", F.lit(SPACE))
-    lines = lines.where(F.length(key) >= least).select(F.xxhash64(key).alias("h"), F.hash(key).alias("h2"), "id", "line")
-    ranged = lines.repartitionByRange("h", "h2", "id", "line").sortWithinPartitions("h", "h2", "id", "line")
-    ranged = stored(ranged, "lines")
-    first = ranged.groupBy("h", "h2").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    first = stored(first.select("h", "h2", "first"), "first-lines")
-    later = ranged.join(first.hint("merge"), ["h", "h2"]).where("id > first")
-    words = later.groupBy("id", F.floor(F.col("line") / 64).cast("int").alias("word")).agg(
+    rows = rows.where(F.length(key) >= least).select(F.xxhash64(key).alias("h"), F.hash(key).alias("h2"), "piece", "id", "line", "text_hash")
+    run = ["h", "h2", "piece"]
+    stream = rows.repartitionByRange(*run).sortWithinPartitions(*run, "id", "line")
+    stream = stream.withColumn("later", F.rank().over(Window.partitionBy(*run).orderBy("id")) > 1)
+    stream = stored(stream, "line-stream")
+    heads = stream.where("not later").withColumn("nth", F.rank().over(Window.partitionBy("h", "h2").orderBy("id")))
+    gone = ["id", "text_hash", "line"]
+    gone = stream.where("later").select(*gone).unionByName(heads.where("nth > 1").select(*gone))
+    words = gone.groupBy("id", "text_hash", F.floor(F.col("line") / 64).cast("int").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, line % 64)")).alias("bits")
     )
-    words = words.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
+    words = words.groupBy("id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("words"))
     none = F.array().cast("array<bigint>")
     fill = lambda done, w: F.concat(done, F.array_repeat(F.lit(0).cast("long"), w["word"] - F.size(done)), F.array(w["bits"]))
-    return words.select("id", F.aggregate("words", none, fill).alias("dropped"))
+    return words.select("id", "text_hash", F.aggregate("words", none, fill).alias("dropped"))
 
 
 def without_repeated_lines(
@@ -53,19 +64,22 @@ def without_repeated_lines(
 ) -> DataFrame:
     """All documents and columns, the text without lines that an earlier document holds.
 
-    With counts, two columns follow: n_lines, the lines before, and n_dropped. A text that loses
-    nothing is as it was, null included; one that loses all lines is empty. Documents
-    without an id keep all lines. Rows that share an id are one document.
+    With counts, two columns follow: n_lines, the lines before, and n_dropped; they replace
+    columns of these names. A text that loses nothing is as it was, null included; one that loses
+    all lines is empty. Documents without an id keep all lines. Rows that share an id are one
+    document: a line may stay in several of them.
     """
     maps = stored(dropped_lines(docs.where(F.col(id_col).isNotNull()), id_col, text_col, least), "dropped-lines")
     # the bitmaps grow with the documents, so they are never broadcast
-    rows = docs.alias("a").join(maps.hint("merge").alias("b"), F.col(f"a.{id_col}") == F.col("b.id"), "left")
+    same = (F.col(f"a.`{id_col}`") == F.col("b.id")) & (F.xxhash64(F.col(f"a.`{text_col}`")) == F.col("b.text_hash"))
+    rows = docs.alias("a").join(maps.hint("merge").alias("b"), same, "left")
     lines, dropped = lines_of(F.col(f"a.{text_col}")), F.col("b.dropped")
     gone = lambda i: F.coalesce(F.get(dropped, F.floor(i / 64).cast("int")), F.lit(0)).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), i % 64)) != 0
     kept = F.array_join(F.filter(lines, lambda _, i: ~gone(i)), "\n")
     n_dropped = F.aggregate(dropped, F.lit(0).cast("long"), lambda n, bits: n + F.bit_count(bits))
     text = F.when(dropped.isNull(), F.col(f"a.{text_col}")).otherwise(kept)
-    columns = [text.alias(c) if c == text_col else F.col(f"a.`{c}`") for c in docs.columns]
+    kept_columns = [c for c in docs.columns if not counts or c.lower() not in COUNTS]
+    columns = [text.alias(c) if c == text_col else F.col(f"a.`{c}`") for c in kept_columns]
     if not counts:
         return rows.select(*columns)
     return rows.select(*columns, F.size(lines).cast("long").alias("n_lines"), F.coalesce(n_dropped, F.lit(0)).alias("n_dropped"))
