@@ -2,9 +2,9 @@
 
 A document that fills whole windows is cut into them. What remains of each document
 is one piece, and pieces are packed by their length alone: all shallow combinations
-of lengths that fill a window are listed, non-negative least squares says how often
+of lengths, in steps of some tokens, that fill a window are listed, non-negative least squares says how often
 to repeat each to use up the histogram of lengths, the counts are rounded down, and
-the pieces left over are packed greedily. Only the histogram and the resulting plan,
+the pieces left over are packed greedily by their exact lengths. Only the histogram and the resulting plan,
 both of a fixed size, pass through the driver.
 """
 
@@ -14,7 +14,8 @@ import base64
 import json
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from viewpulse.session import stored
 
@@ -47,27 +49,43 @@ def encoding(ranks: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=WORDS, mergeable_ranks=ids, special_tokens=added)
 
 
+def encoder(ranks: str) -> Callable[[str], np.ndarray]:
+    """A function from texts to ids.
+
+    The fast tokenizer refuses texts with very long runs of white space; those go to the
+    one that the vocabulary's JSON file describes, which gives the same ids.
+    """
+    fast, file = encoding(ranks), f"{os.path.splitext(ranks)[0]}.json"
+    thorough = cache(Tokenizer.from_file)
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(thorough(file).encode(text, add_special_tokens=False).ids)
+
+    return encode
+
+
 def pieces(docs: DataFrame, ranks: str, id_col: str, text_col: str, window: int = WINDOW) -> DataFrame:
     """Cut every document's ids, with the end mark, into windows and one shorter rest.
 
-    size is the piece's length in planning steps, and place its number among the
-    pieces of that size that one task has cut.
+    place is the piece's number among the pieces of its length that one task has cut.
     """
-    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "size", "task", "place"]
+    names = ["id", "start", "length", "ids_crc32", "doc_tokens", "task", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, task = encoding(ranks), TaskContext.get().partitionId()
-        seen = [0] * (window // STEP + 2)
+        encode, task = encoder(ranks), TaskContext.get().partitionId()
+        seen = [0] * (window + 1)
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), END_OF_TEXT).astype("<u4")
+                ids = np.append(encode(text.as_py() or ""), END_OF_TEXT).astype("<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start : start + window]
-                    size = -(-len(piece) // STEP)
-                    rows.append((doc, start, len(piece), zlib.crc32(piece), len(ids), size, task, seen[size]))
-                    seen[size] += 1
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 8, names)
+                    rows.append((doc, start, len(piece), zlib.crc32(piece), len(ids), task, seen[len(piece)]))
+                    seen[len(piece)] += 1
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 7, names)
 
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
     return rows.mapInArrow(run, ", ".join(f"{c} long" for c in names))
@@ -111,33 +129,52 @@ def nnls(a: np.ndarray, b: np.ndarray, rounds: int) -> np.ndarray:
     return x
 
 
+def fitting(left: np.ndarray, sizes: np.ndarray) -> dict[int, int]:
+    """Lengths for this many pieces of each size in steps, the longest that are left; none if some size runs out."""
+    way: dict[int, int] = {}
+    for size in np.flatnonzero(sizes):
+        needed = int(sizes[size])
+        for length in range(min(size * STEP, len(left) - 1), (size - 1) * STEP, -1):
+            if n := min(needed, int(left[length])):
+                way[length], needed = n, needed - n
+        if needed:
+            return {}
+    return way
+
+
+def greedy(left: np.ndarray) -> dict[int, int]:
+    """Lengths for one window: always the longest piece that still fits."""
+    room, way = len(left) - 1, {}
+    while room and (fits := np.flatnonzero(left[: room + 1])).size:
+        length = int(fits[-1])
+        way[length] = min(int(left[length]), room // length)
+        room -= way[length] * length
+        left = np.where(np.arange(len(left)) < length, left, 0)
+    return way
+
+
 def packing_plan(histogram: np.ndarray) -> list[tuple[dict[int, int], int]]:
-    """How many sequences to fill with which sizes: ({size: pieces}, repeats), using up the histogram.
+    """How many sequences to fill with which lengths: ({length: pieces}, repeats), using up the histogram.
 
-    histogram[s] counts the pieces of s steps; its last entry is a full window.
+    histogram[n] counts the pieces of n tokens; its last entry is a full window.
     """
-    full, left = len(histogram) - 1, histogram.astype(np.int64).copy()
-    plan = []
+    left, plan = histogram.astype(np.int64), []
+    full = (len(left) - 1) // STEP
     ways = combinations(full)
-    repeats = nnls(ways[1:], left[1:].astype(float), 3 * full)
+    steps = np.bincount(-(-np.arange(len(left)) // STEP), left, full + 1)[: full + 1]
+
+    def fill(find: Callable[[], dict[int, int]], most: int) -> None:
+        while most > 0 and (way := find()):
+            repeats = min(most, *(int(left[length]) // n for length, n in way.items()))
+            for length, n in way.items():
+                left[length] -= repeats * n
+            plan.append((way, repeats))
+            most -= repeats
+
+    repeats = nnls(ways[1:], steps[1:], 3 * full)
     for column in np.argsort(-repeats, kind="stable"):
-        sizes = np.flatnonzero(ways[:, column])
-        needed = ways[sizes, column].astype(np.int64)
-        n = min(int(repeats[column] + 1e-6), int((left[sizes] // needed).min()))
-        if n > 0:
-            plan.append((dict(zip(sizes.tolist(), needed.tolist(), strict=True)), n))
-            left[sizes] -= n * needed
-    while left.any():
-        room, way = full, {}
-        while room and (fits := np.flatnonzero(left[: room + 1])).size:
-            size = int(fits[-1])
-            way[size] = min(int(left[size]), room // size)
-            room -= way[size] * size
-            left[size] -= way[size]
-        more = min(int(left[s]) // n for s, n in way.items())
-        for s, n in way.items():
-            left[s] -= more * n
-        plan.append((way, more + 1))
+        fill(lambda: fitting(left, ways[:, column]), int(repeats[column] + 1e-6))
+    fill(lambda: greedy(left), int(left.sum()))
     return plan
 
 
@@ -154,19 +191,19 @@ def packed(
     packed each for itself, and a null id stays null. Other columns are not read.
     """
     cut = stored(pieces(docs, ranks, id_col, text_col, window), "pieces")
-    counts = stored(cut.groupBy("size", "task").agg(F.count("*").alias("n")), "sizes")
-    histogram = np.zeros(window // STEP + 1, np.int64)
-    for size, n in counts.groupBy("size").agg(F.sum("n")).collect():  # one row for each possible size at most
-        histogram[size] = n
+    counts = stored(cut.groupBy("length", "task").agg(F.count("*").alias("n")), "lengths")
+    histogram = np.zeros(window + 1, np.int64)
+    for length, n in counts.groupBy("length").agg(F.sum("n")).collect():  # one row for each possible length at most
+        histogram[length] = n
     keys, begins, each, sequences = [], [], [], []
     used, sequence = np.zeros(len(histogram), np.int64), 0
     for way, repeats in packing_plan(histogram):
-        for size, n in way.items():
-            keys.append(size)
-            begins.append(int(used[size]))
+        for length, n in way.items():
+            keys.append(length)
+            begins.append(int(used[length]))
             each.append(n)
             sequences.append(sequence)
-            used[size] += n * repeats
+            used[length] += n * repeats
         sequence += repeats
     order = np.lexsort((begins, keys))
     keys, begins, each, sequences = (np.array(x, np.int64)[order] for x in (keys, begins, each, sequences))
@@ -174,15 +211,15 @@ def packed(
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranked = keys * (1 << 48) + begins
         for batch in batches:
-            size, rank = (batch.column(c).to_numpy() for c in ("size", "rank"))
-            at = np.searchsorted(ranked, size * (1 << 48) + rank, "right") - 1
+            length, rank = (batch.column(c).to_numpy() for c in ("length", "rank"))
+            at = np.searchsorted(ranked, length * (1 << 48) + rank, "right") - 1
             sequence_id = sequences[at] + (rank - begins[at]) // each[at]
             yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array(sequence_id)], [*batch.schema.names[:5], "sequence_id"])
 
-    earlier = Window.partitionBy("size").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    ahead = stored(counts.select("size", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ahead")), "ahead")
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = stored(counts.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("ahead")), "ahead")
     out = ["id", "start", "length", "ids_crc32", "doc_tokens"]
-    placed = cut.join(ahead, ["size", "task"]).select(*out, "size", (F.col("place") + F.col("ahead")).alias("rank"))
+    placed = cut.join(ahead, ["length", "task"]).select(*out, (F.col("place") + F.col("ahead")).alias("rank"))
     placed = placed.mapInArrow(place, ", ".join(f"{c} long" for c in [*out, "sequence_id"]))
     inside = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "id", "start", "ids_crc32")
     before = F.sum("length").over(inside.rowsBetween(Window.unboundedPreceding, -1))
