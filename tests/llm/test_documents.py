@@ -69,6 +69,29 @@ def test_repeated_lines(docs, empty):
     assert lines.without_repeated_lines(empty.drop("n_lines")).count() == 0
 
 
+def test_lines_against_a_plain_version(spark, monkeypatch):
+    monkeypatch.setattr(lines, "SLICES", 5)
+    rng = np.random.default_rng(8)
+    known = [f"{prose(i, 3)}{' ' * (i % 3)}" for i in range(30)] + ["short", "", " A line of all "]
+    rows = [(int(i), "\n".join(rng.choice(known, rng.integers(0, 90), p=[0.5 / 32] * 32 + [0.5])), 0, "x") for i in rng.integers(0, 150, 200)]
+    rows += [(None, known[0], 0, "x"), (3, None, 0, "x"), rows[0], (rows[0][0], "first line of its own\n a line OF all", 0, "x")]
+    key = lambda line: line.strip("\t\n\x0b\x0c\r ").lower()
+    first = {}
+    for i, text, *_ in rows:
+        for line in (text or "").split("\n"):
+            first[key(line)] = min(first.get(key(line), 1e9), 1e9 if i is None else i)
+    expected = []
+    for i, text, *_ in rows:
+        found = (text or "").split("\n")
+        kept = [x for x in found if len(key(x)) < 10 or i is None or first[key(x)] == i]
+        expected.append((i, None if text is None else "\n".join(kept), len(found), len(found) - len(kept)))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, N_lines int, key string").repartition(4)
+    kept = lines.without_repeated_lines(frame)
+    assert kept.columns == ["doc_id", "text", "key", "n_lines", "n_dropped"]
+    assert sorted(map(tuple, kept.drop("key").collect()), key=str) == sorted(expected, key=str)
+    assert sum(r[3] for r in expected) > 1000
+
+
 def test_mix_meets_targets(spark, docs, empty):
     found = mixing.mixing_plan(docs).collect()
     size, taken, target = defaultdict(int), defaultdict(int), {}
@@ -118,6 +141,21 @@ def test_packing_knows_added_tokens(spark):
         assert (r.doc_tokens, r.ids_crc32) == (len(ids), zlib.crc32(ids))
 
 
+def test_packing_of_long_white_space_and_short_texts(spark):
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    reference = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["a" + " " * 1_000_000 + "b", *(["one two three four five six seven eight"] * 5000)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = packing.packed(frame, os.path.join(folder, "byte_bpe_50k.tiktoken")).collect()
+    ids = np.array([*reference.encode(texts[0], add_special_tokens=False).ids, 1], "<u4")
+    own = sorted((r.start, r.length, r.ids_crc32) for r in found if r.id == 0)
+    assert own == [(at, len(ids[at : at + 2048]), zlib.crc32(ids[at : at + 2048])) for at in range(0, len(ids), 2048)]
+    used, sequences = sum(r.length for r in found), len({r.sequence_id for r in found})
+    assert next(r.doc_tokens for r in found if r.id == 1) == 9 and used > 0.95 * 2048 * sequences
+
+
 def test_shared_passages(docs, empty):
     found = passages.shared_passages(docs).collect()
     pairs = {(r.id, r.other) for r in found}

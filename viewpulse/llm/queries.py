@@ -30,8 +30,8 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words the training mix takes of every document, and what its source should give."""
-    plan = mixing.mixing_plan(table(spark, root, "documents"))
+    """How many words the training mix takes of every document, and what its source should give, in training order."""
+    plan = mixing.mixing_plan(table(spark, root, "documents")).orderBy(F.array_min("copies.position").asc_nulls_last(), "id")
     return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken", "source", "copies")
 
 
