@@ -125,10 +125,12 @@ def matches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     rows = stored(rows.mapInArrow(previous, "seed long, id long, at int, other long, other_at long"), "seeds")
     first = rows.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("first"), F.max("id").alias("last")).where("first.id < last")
     first = stored(first.select("seed", F.col("first.id").alias("other"), F.col("first.at").cast("long").alias("other_at")), "first-seeds")
-    to_first = rows.drop("other", "other_at").join(first, "seed").where("id > other").select("seed", "id", "other", "at", "other_at")
-    to_previous = rows.where("other is not null").select("seed", "id", "other", "at", "other_at")
+    # the previous occurrence is often the first one: it is listed once
+    earlier = F.array(F.struct("other", "other_at"), F.struct(F.col("previous").alias("other"), F.col("previous_at").alias("other_at")))
+    rows = rows.withColumnsRenamed({"other": "previous", "other_at": "previous_at"}).join(first, "seed").where("id > other")
+    rows = rows.select("seed", "id", "at", F.explode(F.array_distinct(earlier)).alias("earlier")).where("earlier.other is not null")
     words = F.when(F.col("seed").bitwiseAND(1) == 1, LONG).otherwise(K).alias("words")
-    return to_first.unionByName(to_previous).select("id", "other", "at", "other_at", words)
+    return rows.select("id", "earlier.other", "at", "earlier.other_at", words)
 
 
 class Fenwick:
