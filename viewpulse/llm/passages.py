@@ -32,6 +32,8 @@ ENOUGH = 6
 LEAST_WORDS, SIMILARITY = 40, 0.8
 #: Words that may differ in a row before an alignment looks for a longer match to go on from.
 REACH = 24
+#: A text is sent to the alignment once for so many of its chains.
+CHAINS_AT_ONCE = 2000
 
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _BYTE_POWERS = np.cumprod(np.full(4096, 0x100000001B3, np.uint64))
@@ -196,14 +198,14 @@ def chains(runs: np.ndarray, least: float) -> list[tuple[int, int, int, int]]:
     return found
 
 
-def next_match(a: np.ndarray, b: np.ndarray) -> tuple[int, int] | None:
-    """The nearest places where two words match again, up to REACH words ahead; further on, where K words do."""
+def next_match(a: np.ndarray, b: np.ndarray, far: bool) -> tuple[int, int] | None:
+    """The nearest places where two words match again, up to REACH words ahead; further on, if far is set, where K words do."""
     x, y = a[: REACH + 1], b[: REACH + 1]
     if min(len(x), len(y)) < 2:
         return None
     p, q = np.nonzero((x[:-1, None] == y[None, :-1]) & (x[1:, None] == y[None, 1:]))
     reach = REACH
-    while not len(p) and reach < max(len(a), len(b)):
+    while far and not len(p) and reach < max(len(a), len(b)):
         reach *= 4
         _, p, q = np.intersect1d(run_hashes(a[:reach], K), run_hashes(b[:reach], K), return_indices=True)
     if not len(p):
@@ -212,8 +214,11 @@ def next_match(a: np.ndarray, b: np.ndarray) -> tuple[int, int] | None:
     return int(p[k]), int(q[k])
 
 
-def aligned(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
-    """Align two stretches of words from their starts: (place, other place, words) of all that is equal, in order."""
+def aligned(a: np.ndarray, b: np.ndarray, matched: int = 0) -> list[tuple[int, int, int]]:
+    """Align two stretches of words from their starts: (place, other place, words) of all that is equal, in order.
+
+    Matches are known to follow for the first `matched` words of a; beyond them a long gap is the end.
+    """
     i, j, equal = 0, 0, []
     while i < len(a) and j < len(b):
         n = min(len(a) - i, len(b) - j)
@@ -222,7 +227,7 @@ def aligned(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
         if same:
             equal.append((i, j, same))
         i, j = i + same, j + same
-        ahead = next_match(a[i:], b[j:])
+        ahead = next_match(a[i:], b[j:], i < matched)
         if ahead is None:
             break
         p, q = ahead
@@ -295,34 +300,41 @@ def shared_passages(
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(0, batch.num_rows, 64):
-                part = batch.slice(row, 64)
-                texts = part.column(4).dictionary_encode()  # a document's chains follow each other
-                value, counts = word_hashes(*utf8(texts.dictionary))
-                which = texts.indices.to_numpy()
+            data, offsets = utf8(batch.column(0))
+            for x, y in blocks(offsets):
+                value, counts = word_hashes(data[offsets[x] : offsets[y]], offsets[x : y + 1] - offsets[x])
+                spans = batch.column(1).slice(x, y - x)
+                which = np.repeat(np.arange(y - x), spans.value_lengths().to_numpy())
                 begins, counts = (np.cumsum(counts) - counts)[which], counts[which]
-                low, high = (part.column(c).to_numpy() for c in (2, 3))
-                ahead = np.minimum(margin, low)
-                spans = [value[s + x - y : s + min(z + margin, n)].tobytes() for s, x, y, z, n in zip(begins, low, ahead, high, counts, strict=True)]
-                yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(low), pa.array(ahead), pa.array(spans)], ["chain", "side", "low", "ahead", "words"])
-
+                chain, side, low, high = spans.flatten().flatten()
+                ahead = np.minimum(margin, low.to_numpy())
+                ends = np.minimum(high.to_numpy() + margin, counts) + begins
+                cut = [value[i:j].tobytes() for i, j in zip((begins + low.to_numpy() - ahead).tolist(), ends.tolist(), strict=True)]
+                length = pa.array(high.to_numpy() - low.to_numpy())
+                yield pa.RecordBatch.from_arrays([chain, side, low, length, pa.array(ahead), pa.array(cut, pa.binary())], ["chain", "side", "low", "length", "ahead", "words"])
+
+    # a common passage has very many chains to the first document that holds it, so they come in slices
+    slices = stored(sides.groupBy("doc").agg(F.ceil(F.count("*") / CHAINS_AT_ONCE).alias("slices")), "chain-slices")
+    sides = sides.join(slices, "doc").groupBy("doc", F.pmod("chain", "slices").alias("slice"))
+    sides = sides.agg(F.collect_list(F.struct("chain", "side", "low", "high")).alias("spans"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    fetched = sides.join(texts, "doc").select("chain", "side", "low", "high", "text").mapInArrow(
-        fetch, "chain long, side int, low long, ahead long, words binary"
+    fetched = sides.join(texts, "doc").select("text", "spans").mapInArrow(
+        fetch, "chain long, side int, low long, length long, ahead long, words binary"
     )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in sorted_runs(batches):
             out = []
-            chain_id, side = table.column(0).to_pylist(), table.column(1).to_numpy()
+            chain_id, lows, lengths, aheads = (table.column(k).to_pylist() for k in (0, 2, 3, 4))
+            side, cut = table.column(1).to_numpy(), table.column(5)
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
                 c = a + int(side[a:b].argmax())  # where the other side begins
                 if c == a or side[a] == 1:
                     continue
-                (low, ahead), (other_low, other_ahead) = ([table.column(k)[r].as_py() for k in (2, 3)] for r in (a, c))
-                x, y = (np.frombuffer(table.column(4)[r].as_py(), np.uint64) for r in (a, c))
+                x, y = (np.frombuffer(cut[r].as_py(), np.uint64) for r in (a, c))
+                low, length, ahead, other_low, other_ahead = lows[a], lengths[a], aheads[a], lows[c], aheads[c]
                 before = [(-i - n, -j - n, n) for i, j, n in reversed(aligned(x[:ahead][::-1], y[:other_ahead][::-1]))]
-                for start, n, other_start, other_n, share in similar_stretches(before + aligned(x[ahead:], y[other_ahead:]), least, similarity):
+                for start, n, other_start, other_n, share in similar_stretches(before + aligned(x[ahead:], y[other_ahead:], length), least, similarity):
                     out.append((chain_id[a], low + start, n, other_low + other_start, other_n, share))
             columns = list(zip(*out, strict=True)) or [()] * 6
             kinds = [pa.int64()] * 5 + [pa.float64()]
