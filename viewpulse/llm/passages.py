@@ -36,28 +36,37 @@ REACH = 24
 CHAINS_AT_ONCE = 2000
 
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
-_BYTE_POWERS = np.cumprod(np.full(4096, 0x100000001B3, np.uint64))
+M1_INVERSE = np.uint64(pow(int(M1), -1, 1 << 64))
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each span of values: a polynomial in M1 (modulo 2^64), from differences of its running sums."""
+    sums = np.append(np.uint64(0), np.cumsum(values * np.cumprod(np.full(len(values), M1))))
+    value = (sums[ends] - sums[starts]) * np.cumprod(np.full(len(values) + 1, M1_INVERSE))[starts]
+    value = (value ^ value >> np.uint64(29)) * M2
+    return value ^ value >> np.uint64(32)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word, with A-Z lower-cased, and how many words each text has."""
     letters, lengths, counts = words(LOWER_ASCII[data], offsets, IS_SPACE)
-    starts = np.cumsum(lengths) - lengths
-    place = np.arange(len(letters)) - np.repeat(starts, lengths)
-    value = (letters.astype(np.uint64) + np.uint64(1)) * _BYTE_POWERS[place % len(_BYTE_POWERS)]
-    value = np.add.reduceat(value, starts) if len(starts) else value
-    value = (value ^ value >> np.uint64(29)) * M2
-    return value ^ value >> np.uint64(32), counts
+    ends = np.cumsum(lengths)
+    return span_hashes(letters.astype(np.uint64) + np.uint64(1), ends - lengths, ends), counts
 
 
 def run_hashes(word: np.ndarray, k: int) -> np.ndarray:
     """A hash of the k words that begin at each place."""
-    n = max(len(word) - k + 1, 0)
-    value = np.zeros(n, np.uint64)
-    for i in range(k):
-        value = (value ^ word[i : i + n]) * M1
-        value ^= value >> np.uint64(31)
-    return value
+    starts = np.arange(max(len(word) - k + 1, 0))
+    return span_hashes(word, starts, starts + k)
+
+
+def over_windows(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The least or greatest value of every window, by joining windows of half the width."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values, done = pick(values[:-step], values[step:]), done + step
+    return values
 
 
 def seeds_of(word: np.ndarray, counts: np.ndarray, k: int, stretch: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -76,9 +85,9 @@ def seeds_of(word: np.ndarray, counts: np.ndarray, k: int, stretch: int = 0) ->
     value[text[:n] != text[k - 1 :]] = none  # reaches into the next text
     if stretch:
         padded = np.concatenate([value, np.full(stretch - 1, none)])
-        least = np.min(np.lib.stride_tricks.sliding_window_view(padded, stretch), axis=1)
+        least = over_windows(np.minimum, padded, stretch)
         before = np.concatenate([np.zeros(stretch - 1, np.uint64), least])
-        kept = (np.max(np.lib.stride_tricks.sliding_window_view(before, stretch), axis=1) == value) & (value < none)
+        kept = (over_windows(np.maximum, before, stretch) == value) & (value < none)
     else:
         kept = value < none // np.uint64(ONE_OF)
     at = np.flatnonzero(kept)
