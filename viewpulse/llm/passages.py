@@ -27,13 +27,13 @@ K, ONE_OF = 4, 3
 LONG, LONG_STRETCH = 30, 11
 #: Each word of a gap between matches costs a chain this many matched words, in either text.
 GAP_COST = 0.05
-#: Matched words, gaps taken off, that start an alignment: two short seeds up to 20 words apart.
-ENOUGH = 6
+#: Matched words, gaps taken off, that start an alignment: two short seeds up to 30 words apart.
+ENOUGH = 5
 LEAST_WORDS, SIMILARITY = 40, 0.8
 #: Words that may differ in a row before an alignment looks for a longer match to go on from.
 REACH = 24
-#: A text is sent to the alignment once for so many of its chains.
-CHAINS_AT_ONCE = 2000
+#: A text is sent to the alignment once for so many of its chains, each of which takes about CHAIN_BYTES.
+CHAINS_AT_ONCE, CHAIN_BYTES = 500, 1000
 
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 M1_INVERSE = np.uint64(pow(int(M1), -1, 1 << 64))
@@ -310,7 +310,8 @@ def shared_passages(
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8(batch.column(0))
-            for x, y in blocks(offsets):
+            upto = np.append(0, np.cumsum(batch.column(1).value_lengths().to_numpy()))
+            for x, y in blocks(offsets + CHAIN_BYTES * upto):
                 value, counts = word_hashes(data[offsets[x] : offsets[y]], offsets[x : y + 1] - offsets[x])
                 spans = batch.column(1).slice(x, y - x)
                 which = np.repeat(np.arange(y - x), spans.value_lengths().to_numpy())
