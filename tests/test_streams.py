@@ -61,3 +61,16 @@ def test_a_cycle_waits_for_its_on_time_responses(spark, workdir):
     done = spark.read.parquet(table_path(root, NAMES.cycles_done)).select("cycle_id").collect()
     assert [r.cycle_id for r in done] == [1]  # nothing tells yet that the second one is complete
     assert [r.video_id for r in jobs.cycle_videos(spark, root).collect()] == ["a"]
+
+
+def test_chart_hours_are_returned_when_they_are_closed(spark, workdir):
+    from viewpulse.streaming.jobs import stream_hourly_chart_counts
+
+    landing, root, progress = (os.path.join(workdir, x) for x in ("landing", "tables", "progress"))
+    run = lambda **o: sorted((r.window_start.hour, r.pages, r.videos) for r in stream_hourly_chart_counts(spark, landing, root, progress, **o).collect())
+    page = lambda hour, ids, landed: _response(hour, "US", [{"id": i} for i in ids], f"2024-07-01T{landed}:00Z", f"2024-07-01T{hour:02d}:30:00.000000Z")
+    _land(spark, workdir, "charts", landing, [page(0, "ab", "00:40"), page(1, "a", "06:00")])
+    assert run() == []  # pages of both hours may still land in time
+    _land(spark, workdir, "charts", landing, [page(0, "ab", "07:00"), page(8, "c", "08:40"), page(1, "z", "08:30")])
+    assert run() == [(0, 1, 2), (1, 1, 1)]
+    assert run(ended=True) == [(0, 1, 2), (1, 1, 1), (8, 1, 1)]
