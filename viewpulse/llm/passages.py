@@ -325,8 +325,8 @@ def shared_passages(
 
     # a common passage has very many chains to the first document that holds it, so they come in slices
     slices = stored(sides.groupBy("doc").agg(F.ceil(F.count("*") / CHAINS_AT_ONCE).alias("slices")), "chain-slices")
-    sides = sides.join(slices, "doc").groupBy("doc", F.pmod("chain", "slices").alias("slice"))
-    sides = sides.agg(F.collect_list(F.struct("chain", "side", "low", "high")).alias("spans"))
+    sides = sides.join(slices, "doc").withColumn("slice", F.pmod("chain", "slices")).repartition("doc", "slice")
+    sides = sides.groupBy("doc", "slice").agg(F.collect_list(F.struct("chain", "side", "low", "high")).alias("spans"))
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
     fetched = sides.join(texts, "doc").select("text", "spans").mapInArrow(
         fetch, "chain long, side int, low long, length long, ahead long, words binary"
