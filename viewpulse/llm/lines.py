@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewpulse.llm.slices import id_slice
 from viewpulse.session import stored
 
 
@@ -36,11 +37,9 @@ def dropped_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     line of `least` characters or more stays only in the document with the smallest id
     that holds it, there as often as it stands.
     """
-    shares = [i / SLICES for i in range(1, SLICES)]
-    cuts = docs.agg(F.percentile_approx(F.col(id_col).cast("long"), shares, 10 * SLICES)).first()[0] or []
-    piece = F.size(F.filter(F.array(*map(F.lit, sorted(set(cuts)))).cast("array<bigint>"), lambda cut: cut < F.col("id")))
-    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), lines_of(F.translate(text_col, UPPER, LOWER)).alias("lines"))
-    rows = rows.select("id", "text_hash", piece.alias("piece"), F.posexplode("lines").alias("line", "text"))
+    lines = lines_of(F.translate(text_col, UPPER, LOWER)).alias("lines")
+    rows = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), id_slice(docs, id_col, SLICES).alias("piece"), lines)
+    rows = rows.select("id", "text_hash", "piece", F.posexplode("lines").alias("line", "text"))
     key = F.btrim("text", F.lit(SPACE))
     rows = rows.where(F.length(key) >= least).select(F.xxhash64(key).alias("h"), F.hash(key).alias("h2"), "piece", "id", "line", "text_hash")
     run = ["h", "h2", "piece"]
