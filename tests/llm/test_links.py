@@ -1,5 +1,7 @@
 """Embeddings and quoted messages, on rows made up for the tests."""
 
+import random
+
 import numpy as np
 
 from viewpulse.llm import embeddings, quotes
@@ -64,3 +66,26 @@ def test_nearest_known_ancestor_and_parts_of_messages(spark):
     frame = spark.createDataFrame(messages, "message_id long, text string")
     found = {r.id: r.parent for r in quotes.conversations(frame).collect()}
     assert found == {1: None, 3: 1, 4: 1, 5: None, 6: 5, 7: 5, 8: None}
+
+
+def test_equal_messages_lead_to_the_latest_before_the_reply(spark):
+    messages = [(1, "Hi"), (2, "> Hi\nHello"), (10, "Hi"), (11, "> Hi\nHello"), (12, "> > Hi\n> Hello\nHow are you?"), (20, "Hi")]
+    frame = spark.createDataFrame(messages, "message_id long, text string")
+    found = {r.id: (r.conversation, r.parent) for r in quotes.conversations(frame).collect()}
+    assert found == {1: (1, None), 2: (1, 1), 10: (10, None), 11: (10, 10), 12: (10, 11), 20: (20, None)}
+
+
+def test_replies_against_a_search_of_all_earlier_messages(spark):
+    # made-up messages of few different texts, so that most are said many times, one of them by a third of all
+    rng = random.Random(4)
+    said, parents = {}, {}
+    for i in range(0, 3000, 3):
+        text = "Hi" if rng.random() < 0.33 else f"word {rng.randrange(40)}"
+        quoted = said[rng.choice(sorted(said)[-30:])][0] if said and rng.random() < 0.7 else None
+        said[i] = (text, quoted)
+    for i, (_, quoted) in said.items():
+        earlier = [j for j in said if j < i and said[j][0] == quoted]
+        plain = [j for j in earlier if said[j][1] is None]
+        parents[i] = max(plain or earlier, default=None)
+    frame = spark.createDataFrame([(i, t if q is None else f"> {q}\n{t}") for i, (t, q) in said.items()], "message_id long, text string")
+    assert {r.id: r.parent for r in quotes.conversations(frame).collect()} == parents

@@ -1,8 +1,8 @@
 """Building conversations from messages that quote each other.
 
 Replies carry the text they answer behind marks (">", ">>" and so on). Every quoted
-passage is normalised and hashed, and the hash leads to the message that said it
-first; where the direct parent is missing, deeper quotes lead to the nearest known
+passage is normalised and hashed, and the hash leads to the latest earlier message that
+said it; where the direct parent is missing, deeper quotes lead to the nearest known
 ancestor. What remains are chains of replies without any quotes.
 """
 
@@ -13,9 +13,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewpulse.llm.slices import id_slice
 from viewpulse.session import stored
 
 
@@ -80,29 +81,52 @@ def parse_messages(messages: DataFrame, id_col: str = "message_id", text_col: st
     return messages.select(F.col(id_col).cast("long"), F.col(text_col).cast("string")).mapInArrow(run, columns)
 
 
+def latest_before(asked: DataFrame, said: DataFrame, *keys: str) -> DataFrame:
+    """Every row of asked with parent: the largest id of said with the same keys that is below its own, or null.
+
+    Both have the columns id and slice (see id_slice). Half of all messages may say the same,
+    so a window holds one slice of a key, and takes over what the slices before it end with.
+    """
+    said = said.select(*keys, "slice", "id", F.col("id").alias("_said"))
+    rows = asked.withColumn("_asked", F.lit(True)).unionByName(said, allowMissingColumns=True)
+    upto = Window.partitionBy(*keys, "slice").orderBy("id", F.col("_asked").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_near", F.max("_said").over(upto)).where("_asked")
+    before = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    ends = asked.select(*keys, "slice").unionByName(said.select(*keys, "slice", "_said"), allowMissingColumns=True)
+    ends = ends.groupBy(*keys, "slice").agg(F.max("_said").alias("_said"))
+    ends = ends.select(*keys, "slice", F.max("_said").over(before).alias("_far"))
+    return rows.join(ends, [*keys, "slice"]).select(*asked.columns, F.coalesce("_near", "_far").alias("parent"))
+
+
 def reply_links(found: DataFrame) -> DataFrame:
     """Rows (id, parent): the latest of the messages that a reply quotes at the lowest level where any is known.
 
-    A quote leads to the first message with that text that quotes the same itself; if
-    there is none, to the first one with that text, line or two lines, whatever it quotes;
+    A quote leads to the latest earlier message with that text that quotes the same itself; if
+    there is none, to the latest one with that text, line or two lines, whatever it quotes;
     and if there is none either, to the one that at least half of the quote's lines and
     neighbouring lines lead to. Messages come before their replies by id.
     """
     none = F.lit(0).cast("long")
-    said = found.where("key is not null").groupBy("key", F.coalesce("context", none).alias("context")).agg(F.min("id").alias("parent"))
-    part = found.select("id", F.explode(F.array_union("parts", F.array_compact(F.array("key")))).alias("key"))
-    part = part.groupBy("key").agg(F.min("id").alias("loose"))
-    part = stored(part, "parts")
-    quotes = found.where("id is not null").select("id", F.explode("quotes").alias("q"))
-    quotes = quotes.select("id", "q.level", "q.key", F.coalesce("q.context", none).alias("context"), "q.pieces")
-    linked = quotes.join(stored(said, "said"), ["key", "context"], "left").join(part, "key", "left")
-    earlier = lambda c: F.when(F.col(c) < F.col("id"), F.col(c))
-    linked = linked.select("id", "level", "key", "pieces", F.coalesce(earlier("parent"), earlier("loose")).alias("parent"))
-    linked = stored(linked, "quotes")
-    pieces = linked.where("parent is null").select("id", "level", F.col("key").alias("quote"), "pieces").distinct()
-    pieces = pieces.select("id", "level", "quote", F.size("pieces").alias("n"), F.explode("pieces").alias("key"))
-    partly = pieces.join(part, "key").where("loose < id").groupBy("id", "level", "quote", "n", F.col("loose").alias("parent")).count()
-    known = linked.where("parent is not null").select("id", "level", "parent")
+    found = found.where("id is not null")
+    found = found.withColumn("slice", id_slice(found, "id"))
+    quotes = found.select("id", "slice", F.explode("quotes").alias("q"))
+    quotes = quotes.select("id", "slice", "q.level", "q.key", F.coalesce("q.context", none).alias("context"), "q.pieces")
+    said = found.where("key is not null").select("id", "slice", "key", F.coalesce("context", none).alias("context"))
+    exact = stored(latest_before(quotes, said, "key", "context"), "quotes")
+    known = exact.where("parent is not null").select("id", "level", "parent")
+
+    # deeper quotes count only where no nearer one is known
+    nearest = known.groupBy("id").agg(F.min("level").alias("nearest"))
+    open_ = exact.where("parent is null").drop("parent", "context").join(nearest, "id", "left")
+    open_ = stored(open_.where("nearest is null or level <= nearest").drop("nearest"), "open-quotes")
+    part = found.select("id", "slice", F.explode(F.array_union("parts", F.array_compact(F.array("key")))).alias("key"))
+    wanted = open_.select("key").unionByName(open_.select(F.explode("pieces").alias("key"))).distinct()
+    part = stored(part.join(stored(wanted, "wanted-parts"), "key", "left_semi"), "parts")
+    loose = stored(latest_before(open_, part, "key"), "loose-quotes")
+    pieces = loose.where("parent is null").select("id", "slice", "level", F.col("key").alias("quote"), "pieces").distinct()
+    pieces = pieces.select("id", "slice", "level", "quote", F.size("pieces").alias("n"), F.explode("pieces").alias("key"))
+    partly = latest_before(pieces, part, "key").where("parent is not null").groupBy("id", "level", "quote", "n", "parent").count()
+    known = known.unionByName(loose.where("parent is not null").select("id", "level", "parent"))
     known = known.unionByName(partly.where("2 * count >= n").select("id", "level", "parent"))
     return known.groupBy("id").agg(F.max(F.struct(-F.col("level"), "parent")).getField("parent").alias("parent"))
 
