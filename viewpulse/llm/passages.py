@@ -316,6 +316,7 @@ def shared_passages(
                 spans = batch.column(1).slice(x, y - x)
                 which = np.repeat(np.arange(y - x), spans.value_lengths().to_numpy())
                 begins, counts = (np.cumsum(counts) - counts)[which], counts[which]
+                value = value.astype(np.uint32)  # half the bytes; two different words are taken for equal once in 2^32 times
                 chain, side, low, high = spans.flatten().flatten()
                 ahead = np.minimum(margin, low.to_numpy())
                 ends = np.minimum(high.to_numpy() + margin, counts) + begins
@@ -341,7 +342,7 @@ def shared_passages(
                 c = a + int(side[a:b].argmax())  # where the other side begins
                 if c == a or side[a] == 1:
                     continue
-                x, y = (np.frombuffer(cut[r].as_py(), np.uint64) for r in (a, c))
+                x, y = (np.frombuffer(cut[r].as_py(), np.uint32) for r in (a, c))
                 low, length, ahead, other_low, other_ahead = lows[a], lengths[a], aheads[a], lows[c], aheads[c]
                 before = [(-i - n, -j - n, n) for i, j, n in reversed(aligned(x[:ahead][::-1], y[:other_ahead][::-1]))]
                 for start, n, other_start, other_n, share in similar_stretches(before + aligned(x[ahead:], y[other_ahead:], length), least, similarity):
