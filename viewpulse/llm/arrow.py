@@ -17,7 +17,15 @@ LOWER_ASCII = np.arange(256, dtype=np.uint8) + 32 * np.isin(np.arange(256), np.a
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, one after another, and where each begins; null is empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    return _flat(column.cast(pa.large_string()).fill_null(""))
+
+
+def bytes_of(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The same of a table's column of byte strings."""
+    return _flat(column.cast(pa.large_binary()).combine_chunks())
+
+
+def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, offsets, data = column.buffers()
     if not len(column) or data is None:
         return np.empty(0, np.uint8), np.zeros(len(column) + 1, np.int64)

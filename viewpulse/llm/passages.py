@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewpulse.llm.arrow import IS_SPACE, LOWER_ASCII, blocks, sorted_runs, utf8, words
+from viewpulse.llm.arrow import IS_SPACE, LOWER_ASCII, blocks, bytes_of, sorted_runs, spread, utf8, words
 from viewpulse.session import stored
 
 #: Words in a short seed, and of how many one is kept, by its hash alone: changed words around it do not matter.
@@ -30,8 +30,12 @@ GAP_COST = 0.05
 #: Matched words, gaps taken off, that start an alignment: two short seeds up to 30 words apart.
 ENOUGH = 5
 LEAST_WORDS, SIMILARITY = 40, 0.8
+#: Bins by which the words of two texts are compared before they are aligned.
+BINS = 1024
 #: Words that may differ in a row before an alignment looks for a longer match to go on from.
 REACH = 24
+#: Bytes of each word's hash that the alignment gets: it takes two different words for equal once in 2^24 times.
+WORD_BYTES = 3
 #: A text is sent to the alignment once for so many of its chains, each of which takes about CHAIN_BYTES.
 CHAINS_AT_ONCE, CHAIN_BYTES = 500, 1000
 
@@ -246,6 +250,18 @@ def aligned(a: np.ndarray, b: np.ndarray, matched: int = 0) -> list[tuple[int, i
     return equal
 
 
+def common_words(word: np.ndarray, offsets: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For pairs of texts, how many words of one the other may have too: never too few, as words are told apart by BINS alone."""
+    def cells(texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pair, place = spread(offsets[texts + 1] - offsets[texts])
+        return pair, pair * BINS + word[offsets[texts][pair] + place] % BINS
+
+    held = np.zeros(len(one) * BINS, bool)
+    held[cells(other)[1]] = True
+    pair, at = cells(one)
+    return np.bincount(pair[held[at]], minlength=len(one))
+
+
 def similar_stretches(equal: list[tuple[int, int, int]], least: int, similarity: float) -> list[tuple[int, int, int, int, float]]:
     """Rows (start, words, other start, other words, similarity): the longest stretch of an alignment that is
     long and similar enough, then the longest ones before and after it, and so on."""
@@ -316,7 +332,7 @@ def shared_passages(
                 spans = batch.column(1).slice(x, y - x)
                 which = np.repeat(np.arange(y - x), spans.value_lengths().to_numpy())
                 begins, counts = (np.cumsum(counts) - counts)[which], counts[which]
-                value = value.astype(np.uint32)  # half the bytes; two different words are taken for equal once in 2^32 times
+                value = value.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :WORD_BYTES]
                 chain, side, low, high = spans.flatten().flatten()
                 ahead = np.minimum(margin, low.to_numpy())
                 ends = np.minimum(high.to_numpy() + margin, counts) + begins
@@ -336,17 +352,22 @@ def shared_passages(
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, edges in sorted_runs(batches):
             out = []
-            chain_id, lows, lengths, aheads = (table.column(k).to_pylist() for k in (0, 2, 3, 4))
-            side, cut = table.column(1).to_numpy(), table.column(5)
-            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-                c = a + int(side[a:b].argmax())  # where the other side begins
-                if c == a or side[a] == 1:
-                    continue
-                x, y = (np.frombuffer(cut[r].as_py(), np.uint32) for r in (a, c))
-                low, length, ahead, other_low, other_ahead = lows[a], lengths[a], aheads[a], lows[c], aheads[c]
+            chain_id, side, lows, lengths, aheads = (table.column(k).to_numpy() for k in range(5))
+            data, offsets = bytes_of(table.column(5))
+            word = (data.reshape(-1, WORD_BYTES) @ (1 << 8 * np.arange(WORD_BYTES))).astype(np.uint32)
+            offsets = offsets // WORD_BYTES
+            one = edges[:-1]
+            other = one + np.add.reduceat(1 - side, one)
+            both = (other > one) & (other < edges[1:])
+            one, other = one[both], other[both]
+            # most chains are chance matches, whose texts have too few words in common for a passage
+            enough = common_words(word, offsets, one, other) >= similarity * least
+            for a, c in zip(one[enough].tolist(), other[enough].tolist(), strict=True):
+                x, y = word[offsets[a] : offsets[a + 1]], word[offsets[c] : offsets[c + 1]]
+                low, length, ahead, other_low, other_ahead = (int(v) for v in (lows[a], lengths[a], aheads[a], lows[c], aheads[c]))
                 before = [(-i - n, -j - n, n) for i, j, n in reversed(aligned(x[:ahead][::-1], y[:other_ahead][::-1]))]
                 for start, n, other_start, other_n, share in similar_stretches(before + aligned(x[ahead:], y[other_ahead:], length), least, similarity):
-                    out.append((chain_id[a], low + start, n, other_low + other_start, other_n, share))
+                    out.append((int(chain_id[a]), low + start, n, other_low + other_start, other_n, share))
             columns = list(zip(*out, strict=True)) or [()] * 6
             kinds = [pa.int64()] * 5 + [pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(columns, kinds, strict=True)], ["chain", "start", "words", "other_start", "other_words", "similarity"])
