@@ -143,12 +143,18 @@ def conversations(messages: DataFrame, id_col: str = "message_id", text_col: str
     up = stored(reply_links(found).where("parent is not null"), "replies")
     ids = found.where("id is not null").select("id").distinct().join(up, "id", "left")
     tree = ids.select("id", "parent", F.coalesce("parent", "id").alias("top"), F.col("parent").isNotNull().cast("long").alias("place"))
-    tree, total = stored(tree, "tree"), None
-    while (now := tree.agg(F.sum("place")).first()[0]) != total:  # each round doubles the replies that are climbed at once
-        total = now
-        above = tree.select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("place").alias("more"))
-        tree = tree.join(above, "top").select("id", "parent", F.col("higher").alias("top"), (F.col("place") + F.col("more")).alias("place"))
-        tree = stored(tree, "tree")
+    tree = stored(tree.withColumn("climbs", F.col("parent").isNotNull()), "tree")
+    done, rest = tree.where("not climbs"), tree.where("climbs")
+    while not rest.isEmpty():  # each round doubles the replies that are climbed at once; who is at the top stays out of it
+        above = done.unionByName(rest).select(
+            F.col("id").alias("top"), F.col("top").alias("higher"), F.col("place").alias("more"), F.col("climbs").alias("goes_on")
+        )
+        moved = rest.join(above, "top").select(
+            "id", "parent", F.col("higher").alias("top"), (F.col("place") + F.col("more")).alias("place"), F.col("goes_on").alias("climbs")
+        )
+        moved = stored(moved, "tree")
+        done, rest = done.unionByName(moved.where("not climbs")), moved.where("climbs")
+    tree = done.drop("climbs")
     out = found.select("id", "text").join(tree, "id", "left")
     out = out.select(F.col("top").alias("conversation"), "place", "id", "parent", "text")
     return out.repartitionByRange("conversation", "place", "id").sortWithinPartitions("conversation", "place", "id")
