@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 
 import pytest
 
@@ -98,3 +99,61 @@ def test_replay_skips_failed_cycle_and_resumes(spark, scenario):
     assert added == {"b": 1}
     assert sorted(r.video_id for r in jobs.replay_all_cycles(spark, root, landing).collect()) == ["b"]
     assert scan_statistics(spark, root).count() == 3
+
+
+def _add(spark, landing, kind, responses):
+    lines = spark.createDataFrame([(json.dumps(r),) for r in responses], "value string").coalesce(1)
+    parsed = lines.selectExpr(f"from_json(value, '{RESPONSE_SCHEMAS[kind].simpleString()}') r").select("r.*")
+    parsed.write.mode("append").parquet(table_path(landing, TABLE[kind]))
+
+
+@pytest.fixture()
+def longer(spark, scenario):
+    """The scenario with more cycles: some videos land their details late, some are polled before they are known."""
+    root, landing = scenario
+    for cycle in range(3, 6):
+        at = f"2024-07-{cycle:02d}T00:00:00.000000Z"
+        listed, polled = "cde"[: cycle - 2], "abcde"
+        more = {
+            "charts": [_resp(cycle, "US", [{"id": v} for v in listed], at=at)],
+            "videos": [_resp(cycle, v, [_video_item(v)] if cycle > 3 else None, None if cycle > 3 else "backend", at) for v in listed],
+            "channels": [_resp(cycle, "ch1", [{"id": "ch1", "snippet": {"country": "US"}, "statistics": {"videoCount": str(cycle)}}], at=at)],
+            "counters": [_resp(cycle, "all", [{"id": v, "statistics": {"viewCount": str(cycle)}} for v in polled], at=at)],
+        }
+        for kind, responses in more.items():
+            _add(spark, landing, kind, responses)
+    return root, landing
+
+
+def _tables(spark, root):
+    ledger = spark.read.parquet(table_path(root, "video_cycles")).select("video_id", "cycle_id")
+    return [sorted(map(str, t.collect())) for t in (scan_videos(spark, root), scan_statistics(spark, root), ledger)]
+
+
+def test_replay_equals_cycles_one_after_another_in_few_jobs(spark, longer, workdir, monkeypatch):
+    root, landing = longer
+    roots = [os.path.join(workdir, x) for x in ("single", "stopped")]
+    for other in roots:
+        shutil.copytree(root, other)
+    spark.sparkContext.setJobGroup("replay", "all cycles at once")
+    jobs.replay_all_cycles(spark, root, landing)
+    spark.sparkContext.setJobGroup("single", "one cycle after another")
+    for cycle in range(1, 6):
+        try:
+            jobs.ingest_cycle(spark, roots[0], landing, cycle)
+        except jobs.CycleFailed:
+            assert cycle == 2
+    spark.sparkContext.setJobGroup("other", "")
+    expected = _tables(spark, roots[0])
+    assert _tables(spark, root) == expected and len(expected[0]) == 5
+    together, single = (len(spark.sparkContext.statusTracker().getJobIdsForGroup(g)) for g in ("replay", "single"))
+    assert 0 < together < single
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(jobs, "append_statistics", stop)
+        jobs.replay_all_cycles(spark, roots[1], landing, at_once=3)
+    jobs.replay_all_cycles(spark, roots[1], landing, at_once=3)
+    assert _tables(spark, roots[1]) == expected

@@ -1,68 +1,16 @@
-"""Rebuilding the stored tables, features and corpus from the legacy extracts and every landed response.
-
-Applying cycles one after another takes as many rounds as there are cycles. The result can be
-stated for all of them at once: a video is stored by the first cycle that lists it and has its
-details, and a snapshot by the first cycle that brings it while the video is tracked. So each table
-takes a fixed number of joins, however long the history is, and the order of landing cannot matter.
-"""
+"""Rebuilding the stored tables, features and corpus from the legacy extracts and every landed response."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewpulse.functions.timefmt import iso_micros_text
-from viewpulse.operators import enrich as en
-from viewpulse.operators import flatten as fl
-from viewpulse.operators import idsets as ids
 from viewpulse.operators import labels as lab
-from viewpulse.operators import sentiment as se
 from viewpulse.plans import features, jobs
 from viewpulse.plans.common import Tables
-from viewpulse.plans.ingest import KINDS, comment_summary, cycle_order
 from viewpulse.plans.legacy import default_as_of
-from viewpulse.session import scratch_path, stored
-from viewpulse.sources.responses import once
-from viewpulse.sources.schemas import VIDEO_COLUMNS
-from viewpulse.sources.tables import append_statistics, append_videos, create_tables, path_exists, table_path
-
-
-def applied_cycles(t: Tables, responses: dict[str, DataFrame]) -> DataFrame:
-    """One row (cycle_id, turn) per cycle without a failed channel or counters request; turns sort in time order."""
-    failed = responses["channels"].select("cycle_id", "error").unionByName(responses["counters"].select("cycle_id", "error"))
-    order = cycle_order(t).select("cycle_id", F.struct("first_fetch", "cycle_id").alias("turn"))
-    return order.join(failed.where("error is not null").select("cycle_id").distinct(), "cycle_id", "left_anti")
-
-
-def video_additions(trending: DataFrame, video_responses: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """One row (video_id, cycle_id, turn) per new video: the first cycle that lists it and has its details."""
-    detailed = fl.well_formed(video_responses, "videos").select("cycle_id", F.col("item.id").alias("video_id")).distinct()
-    found = trending.join(detailed, ["cycle_id", "video_id"]).join(stored_ids, "video_id", "left_anti")
-    return found.groupBy("video_id").agg(F.min("turn").alias("turn")).select("video_id", "turn.cycle_id", "turn")
-
-
-def added_videos(t: Tables, additions: DataFrame, responses: dict[str, DataFrame]) -> DataFrame:
-    """The additions as 31-column video rows, from the responses of the cycle that adds each."""
-    videos = fl.flatten_videos(responses["videos"], additions.select("cycle_id", "video_id"))
-    videos = videos.join(additions.select("video_id", "cycle_id", iso_micros_text(F.col("turn.first_fetch")).alias("added_at")), "video_id")
-    own = additions.select("cycle_id", F.col("video_id").alias("request_key"))
-    comments = responses["comments"].join(own, ["cycle_id", "request_key"], "left_semi")
-    channels = fl.flatten_channels(responses["channels"], by_cycle=True)
-    rows = en.enrich_with_channels(videos, channels, ["cycle_id", "channel_id"])
-    return en.enrich_with_comments(rows, comment_summary(t, comments, se.score_sentiment)).select(*VIDEO_COLUMNS)
-
-
-def tracked_snapshots(counters: DataFrame, cycles: DataFrame, trending: DataFrame, additions: DataFrame, legacy_ids: DataFrame) -> DataFrame:
-    """Counters of videos that were stored or trending in their cycle; of cycles that repeat a fetch, the first has it."""
-    rows = fl.flatten_counters(counters, keep_origin=True).drop("request_key", "fetched_at", "position").join(cycles, "cycle_id")
-    before = additions.select("video_id", F.col("turn").alias("since"))
-    listed = trending.select("cycle_id", "video_id", F.lit(True).alias("listed"))
-    known = legacy_ids.select("video_id", F.lit(True).alias("legacy"))
-    rows = rows.join(before, "video_id", "left").join(listed, ["cycle_id", "video_id"], "left").join(known, "video_id", "left")
-    rows = stored(rows.where("listed or legacy or since < turn").drop("since", "listed", "legacy"), "tracked-counters")
-    first = rows.groupBy("video_id", "fetch_timestamp").agg(F.min("turn").alias("first"))
-    same = rows["video_id"].eqNullSafe(first["video_id"]) & rows["fetch_timestamp"].eqNullSafe(first["fetch_timestamp"])
-    return rows.join(first, same & (rows["turn"] == first["first"]), "left_semi").drop("cycle_id", "turn")
+from viewpulse.session import scratch_path
+from viewpulse.sources.tables import create_tables, path_exists, table_path
 
 
 def rebuild(spark: SparkSession, landing: str, root: str, as_of: str | None = None) -> DataFrame:
@@ -77,22 +25,10 @@ def rebuild(spark: SparkSession, landing: str, root: str, as_of: str | None = No
         raise ValueError(f"{root} already holds stored videos; rebuild into a new folder")
     create_tables(spark, root)
     jobs.import_legacy(spark, root, t.legacy_master(), t.legacy_daily(), as_of or default_as_of(t))
-    legacy_ids = stored(t.stored_ids(), "legacy-ids")
-
-    responses = {kind: stored(once(t.responses(kind)), f"all-{kind}") for kind in KINDS}
-    cycles = stored(applied_cycles(t, responses), "applied-cycles")
-    trending = ids.top_trending(fl.chart_items(responses["charts"])).where("video_id is not null")
-    trending = stored(trending.select("cycle_id", "video_id").distinct().join(cycles, "cycle_id"), "trending")
-    additions = stored(video_additions(trending, responses["videos"], legacy_ids), "additions")
-    videos = added_videos(t, additions, responses)
-    snapshots = tracked_snapshots(responses["counters"], cycles, trending, additions, legacy_ids)
-    append_videos(spark, videos, root)
-    append_statistics(spark, snapshots, root)
-    for kind in fl.RULES:
-        jobs.quarantine_rejects(spark, root, fl.rejects(responses[kind].join(cycles, "cycle_id", "left_semi"), kind))
+    added = jobs.replay_all_cycles(spark, root, landing)
     features.feature_job(spark, root, f"{root}/features")
     features.corpus_job(spark, root, f"{root}/corpus")
-    return additions.select("video_id", "cycle_id")
+    return added
 
 
 def rebuild_from_sources(spark: SparkSession, landing: str, root: str | None = None, as_of: str | None = None) -> DataFrame:
