@@ -157,3 +157,21 @@ def test_replay_equals_cycles_one_after_another_in_few_jobs(spark, longer, workd
         jobs.replay_all_cycles(spark, roots[1], landing, at_once=3)
     jobs.replay_all_cycles(spark, roots[1], landing, at_once=3)
     assert _tables(spark, roots[1]) == expected
+
+
+def test_channels_of_all_cycles_are_merged_in_few_jobs(spark, workdir):
+    def item(n):
+        return [{"id": "ch1", "snippet": {"country": "US"}, "statistics": {"videoCount": str(n)}}]
+
+    root, landing = (os.path.join(workdir, x) for x in ("tables", "landing"))
+    at = "2024-07-{:02d}T00:00:00.000000Z".format
+    _add(spark, landing, "channels", [_resp(c, "ch1", item(c), at=at(c)) for c in range(9, 1, -1)])
+    spark.sparkContext.setJobGroup("channels", "eight cycles")
+    found = jobs.upsert_channel_dimension(spark, root, landing)
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("channels")) < 8
+    assert [(r.video_count, r.first_seen.day, r.last_seen.day, r.cycles) for r in found.collect()] == [(9, 2, 9, 8)]
+
+    _add(spark, landing, "channels", [_resp(1, "ch1", item(1), at=at(1))])  # an older response lands late
+    found = jobs.upsert_channel_dimension(spark, root, landing)
+    assert [(r.video_count, r.first_seen.day, r.last_seen.day, r.cycles) for r in found.collect()] == [(9, 1, 9, 9)]
