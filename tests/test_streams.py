@@ -74,3 +74,21 @@ def test_chart_hours_are_returned_when_they_are_closed(spark, workdir):
     _land(spark, workdir, "charts", landing, [page(0, "ab", "07:00"), page(8, "c", "08:40"), page(1, "z", "08:30")])
     assert run() == [(0, 1, 2), (1, 1, 1)]
     assert run(ended=True) == [(0, 1, 2), (1, 1, 1), (8, 1, 1)]
+
+
+def test_a_chart_page_counts_if_it_landed_in_time_once(spark, workdir):
+    from viewpulse.streaming.jobs import stream_hourly_chart_counts
+
+    landing, root, progress = (os.path.join(workdir, x) for x in ("landing", "tables", "progress"))
+    _land(spark, workdir, "charts", landing, [_response(1, "US", [{"id": "a"}], f"2024-07-01T{at}:00Z") for at in ("09:00", "00:40")])
+    found = stream_hourly_chart_counts(spark, landing, root, progress, ended=True).collect()
+    assert [(r.region, r.pages, r.videos) for r in found] == [("US", 1, 1)]
+
+
+def test_stored_keys_are_not_sent_to_the_driver(spark, workdir, monkeypatch):
+    path, plans = os.path.join(workdir, "keys"), []
+    spark.range(5).write.parquet(path)
+    keep = jobs.stored
+    monkeypatch.setattr(jobs, "stored", lambda frame, label: plans.append(frame._jdf.queryExecution().executedPlan().toString()) or keep(frame, label))
+    assert jobs._append_new(spark, spark.range(3, 7), path, ["id"]) == 2
+    assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
