@@ -2,10 +2,12 @@
 
 import json
 import os
+from threading import Barrier, current_thread
 
 from viewpulse.plans import jobs
 from viewpulse.sources.schemas import LEXICON_SCHEMA, RESPONSE_SCHEMAS, STATISTICS_SCHEMA, VIDEO_SCHEMA
 from viewpulse.sources.tables import NAMES, scan_statistics, scan_videos, table_path
+from viewpulse.streaming import jobs as streaming
 from viewpulse.streaming.jobs import KIND_NAMES, stream_counter_snapshots, stream_ingest_cycles
 
 FETCHED = "2024-07-01T00:00:00.000000Z"
@@ -92,3 +94,29 @@ def test_stored_keys_are_not_sent_to_the_driver(spark, workdir, monkeypatch):
     monkeypatch.setattr(jobs, "stored", lambda frame, label: plans.append(frame._jdf.queryExecution().executedPlan().toString()) or keep(frame, label))
     assert jobs._append_new(spark, spark.range(3, 7), path, ["id"]) == 2
     assert "SortMergeJoin" in plans[0] and "Broadcast" not in plans[0]
+
+
+def test_kinds_stream_side_by_side_and_late_responses_are_set_aside_once(spark, workdir, monkeypatch):
+    landing, root, progress = (os.path.join(workdir, x) for x in ("landing", "tables", "progress"))
+    spark.createDataFrame([], VIDEO_SCHEMA).write.parquet(table_path(root, NAMES.videos))
+    spark.createDataFrame([], STATISTICS_SCHEMA).write.parquet(table_path(root, NAMES.statistics))
+    spark.createDataFrame([("good", 1.9)], LEXICON_SCHEMA).write.parquet(table_path(landing, NAMES.lexicon))
+    for kind, name in KIND_NAMES.items():
+        late = _response(1, "late", [], "2024-07-01T07:00:00Z")
+        _land(spark, workdir, kind, table_path(landing, name), [_response(1, "x", []), late, late])
+    together, met, once = Barrier(len(KIND_NAMES), timeout=120), set(), streaming.once
+
+    def meeting(rows):
+        if current_thread() not in met:
+            met.add(current_thread())
+            together.wait()  # breaks if one kind waits for another to end
+        return once(rows)
+
+    monkeypatch.setattr(streaming, "once", meeting)
+    for run in ("first", "lost-progress"):
+        stream_ingest_cycles(spark, landing, root, os.path.join(progress, run), table_path(landing, NAMES.lexicon))
+        monkeypatch.undo()
+    late = spark.read.parquet(table_path(root, "late_responses"))
+    assert sorted((r.kind, r.request_key) for r in late.collect()) == [(kind, "late") for kind in sorted(KIND_NAMES)]
+    for name in KIND_NAMES.values():
+        assert [r.request_key for r in spark.read.parquet(table_path(f"{root}/landing", name)).collect()] == ["x"]
