@@ -169,3 +169,12 @@ def test_leading_tags_solve_the_equation(spark):
     assert sorted(found) == names and sum(r.score for r in found.values()) == pytest.approx(1)
     assert [found[t].score for t in names] == pytest.approx(exact.tolist(), rel=1e-8)
     assert [found[t].leads_into for t in names] == (w > 0).sum(axis=1).tolist()
+
+
+def test_leading_tags_go_over_the_network_a_few_times_only(spark, monkeypatch):
+    videos = [(f"v{i:02d}", "c", f"2024-07-{1 + i:02d}", "abcd"[i % 4]) for i in range(17)]
+    frame = spark.createDataFrame(videos, "video_id string, channel_id string, published_at string, tags string")
+    join, passes = type(frame).join, []
+    monkeypatch.setattr(type(frame), "join", lambda self, other, on=None, how=None: (passes.append(on), join(self, other, on, how))[1])
+    found = tag_influence.leading_tags(frame).collect()
+    assert [r.score for r in found] == pytest.approx([0.25] * 4) and passes.count("next_tag") < 30
