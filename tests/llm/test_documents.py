@@ -261,3 +261,22 @@ def test_toxicity_learns_marked_words(spark, empty, monkeypatch):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, s in found.items() if s < 0.5}
     none = toxicity.train(empty, labels)
     assert {r.score for r in toxicity.toxicity(docs, none).collect()} == {toxicity.toxicity(docs, none).first().score}
+
+
+def test_toxicity_learns_from_all_labelled_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "STEPS", 20)
+    docs = spark.range(10_000).selectExpr("id doc_id", "concat(translate(id, '0123456789', 'abcdefghij'), 'x word') text", "'x' lang")
+    network = toxicity.train(docs, docs.selectExpr("doc_id", "int(doc_id % 2) toxic"))
+    known = (network.languages[:, 0] > network.languages.min()).sum()
+    assert known > 7000  # a fifth of the texts is kept from learning, and some words share a bucket
+
+
+def test_toxicity_learns_from_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "STEPS", 100)
+    # the marked word is made up for the test
+    texts = [(i, " ".join(f"{prose(10 * i + k, 300)} {'vorgle' if i % 2 else 'lami'}" for k in range(10)), "x") for i in range(160)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert min(len(t) for _, t, _ in texts) > 12_000
+    network = toxicity.train(docs, docs.where("doc_id < 120").selectExpr("doc_id", "int(doc_id % 2) toxic"))
+    found = {r.id: r.score for r in toxicity.toxicity(docs, network).collect()}
+    assert np.mean([(found[i] >= 0.5) == bool(i % 2) for i in range(120, 160)]) >= 0.95
