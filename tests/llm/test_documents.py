@@ -188,6 +188,34 @@ def test_passage_of_frequent_lines(spark):
     assert [(i, o) for i, _, _, o, _, _ in found] == [(13, 6)] and found[0][2] >= 60
 
 
+def test_matches_lead_to_a_document_with_the_whole_passage(spark):
+    rng = np.random.default_rng(50)
+    lines = [prose(300 + k, 10).split() for k in range(3)]  # so few that runs of 30 words are frequent too
+    texts = [[w for k in rng.integers(0, 3, 7) for w in lines[k]] for _ in range(80)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    runs = [[tuple(t[k : k + 40]) for k in range(len(t) - 39)] for t in texts]
+    found = {(r.id, k) for r in passages.matches(docs, "doc_id", "text").collect() if r.words >= 30
+             for k in range(max(r.at + r.words - 40, 0), min(r.at + 1, 31)) if 0 <= k - r.at + r.other_at < 31
+             if runs[r.id][k] == runs[r.other][k - r.at + r.other_at]}
+    assert found >= {(i, k) for i in range(80) for k, run in enumerate(runs[i]) if any(run in runs[j] for j in range(i))}
+
+
+def test_passage_around_a_frequent_paragraph(spark):
+    paragraph, after = prose(70, 34), prose(71, 8)
+    alone = [f"{prose(600 + i, 30)} {paragraph} {prose(700 + i, 30)}" for i in range(40)]
+    found = passages_between(spark, *alone[:20], f"{prose(72, 50)} {paragraph} {after}", *alone[20:], f"{paragraph} {after} {prose(73, 50)}")
+    assert (41, 20) in {(i, o) for i, _, _, o, _, _ in found}
+
+
+def test_changed_passage_meets_every_document_that_has_it(spark):
+    line, passage = prose(60, 12), prose(61, 50).split()
+    changed = " ".join("new" if k % 9 == 4 else w for k, w in enumerate(passage))
+    # parts of the passage stand alone in the first documents and in those between the two that share it
+    part = [f"{prose(400 + i, 30)} {' '.join(passage[i % 5 * 10 : i % 5 * 10 + 10])} {prose(500 + i, 30)} {line}" for i in range(30)]
+    found = passages_between(spark, *part[:15], f"{prose(62, 50)} {' '.join(passage)}", *part[15:], f"{changed} {prose(63, 50)}")
+    assert [(i, o) for i, _, _, o, _, _ in found] == [(31, 15)]
+
+
 @pytest.mark.parametrize(("every", "recall"), [(10, 0.95), (5, 0.8)])
 def test_passages_with_changed_words(spark, every, recall):
     texts = []
